@@ -42,7 +42,7 @@ def compact_keyed(table: Table, changelog_root: str | None = None) -> tuple[int,
               else table._empty(table.layout(), False))
     current = table.read_with_order()
     removed = [(s, w) for s, w, _ in table.live_writes()]
-    added = table.stage(current)
+    added = table.stage(current, bulk=True)
     cid = table.commit_writes("compact", added=added, removed=removed)
     log = changelog(before, table.read(cid), table.layout().key)
     if changelog_root:

@@ -54,7 +54,8 @@ COMMIT_SCHEMA = T.StructType([
     T.StructField("base_id", T.LongType(), True),
     T.StructField("added", T.ArrayType(T.StructType([
         T.StructField("spec_id", T.IntegerType()), T.StructField("write_id", T.StringType()),
-        T.StructField("upto", T.LongType())])), True),
+        T.StructField("upto", T.LongType()), T.StructField("location", T.StringType()),
+        T.StructField("naming", T.StringType())])), True),
     T.StructField("removed", T.ArrayType(T.StructType([
         T.StructField("spec_id", T.IntegerType()), T.StructField("write_id", T.StringType())])), True),
     T.StructField("expired", T.ArrayType(T.LongType()), True),
@@ -102,6 +103,7 @@ class Layout:
     last_field_id: int
     key: list[str] | None = None
     order: list[dict] = field(default_factory=list)
+    adopted_names: dict | None = None
 
     def to_json(self) -> str:
         d = dict(self.__dict__)
@@ -283,6 +285,15 @@ class Table:
     def has_committed(self, source: str, batch: int) -> bool:
         return any(c["source"] == source and c["source_batch"] == batch for c in self.commits())
 
+    def write_origin(self) -> dict[tuple[int, str], tuple[str | None, str | None]]:
+        """(spec_id, write_id) -> (location, naming) for writes kept outside this root."""
+        out = {}
+        for c in self.commits():
+            for w in c["added"] or []:
+                if w.get("location") or w.get("naming"):
+                    out[(w["spec_id"], w["write_id"])] = (w.get("location"), w.get("naming"))
+        return out
+
     def live_writes(self, commit_id: int | None = None) -> list[tuple[int, str, int | None]]:
         """(spec_id, write_id, upto) entries making up a version (default: the head).
 
@@ -345,7 +356,7 @@ class Table:
 
     def stage(self, df: DataFrame, write_col: Column | None = None,
               write_ids: list[str] | None = None, tag_col: Column | None = None,
-              max_records_per_file: int | None = None) -> list[tuple[int, str]]:
+              max_records_per_file: int | None = None, bulk: bool = True) -> list[tuple[int, str]]:
         """Write data files without committing them; returns the writes made.
 
         With ``write_col`` each row goes to the write it names, one of
@@ -359,9 +370,17 @@ class Table:
             single = self.new_write_id()
             write_col = F.lit(single)
         phys, part_names = self._physical(df, layout, layout.spec, write_col, tag_col)
-        # Hash-distribute by the partition values (AQE splits hot ones) so
-        # each folder gets few files.
-        if part_names:
+        # Distribute by the partition values so each folder gets few files.
+        # The default range-partitions on the values plus a row hash: every
+        # task works, folders stay contiguous (about one file per folder), and
+        # a hot value is spread over several tasks by the sampled bounds.
+        # ``bulk=False`` rebalances instead and lets AQE size the tasks, which
+        # suits large writes into few folders.
+        if part_names and bulk:
+            n = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+            tiebreak = F.xxhash64(*[F.col(c) for c in phys.columns])
+            phys = phys.repartitionByRange(n, "write", *part_names, tiebreak)
+        elif part_names:
             phys = phys.hint("rebalance", "write", *part_names)
         if tag_col is not None:
             phys = phys.sortWithinPartitions("write", *part_names, "_tag")
@@ -399,7 +418,8 @@ class Table:
             when = s.get("committed_at") or _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
             rows.append((next_id, pid, s["operation"], when, s.get("source"), s.get("source_batch"),
                          schema_id, s.get("base_id"),
-                         [{"spec_id": a[0], "write_id": a[1], "upto": a[2] if len(a) > 2 else None}
+                         [{"spec_id": a[0], "write_id": a[1], "upto": a[2] if len(a) > 2 else None,
+                           "location": a[3] if len(a) > 3 else None, "naming": a[4] if len(a) > 4 else None}
                           for a in s.get("added") or []],
                          [{"spec_id": a[0], "write_id": a[1]} for a in s.get("removed") or []],
                          s.get("expired"), s.get("summary") or {}))
@@ -413,7 +433,8 @@ class Table:
         return ids
 
     def append(self, df: DataFrame, source: str | None = None, source_batch: int | None = None,
-               operation: str = "append", committed_at: _dt.datetime | None = None) -> int | None:
+               operation: str = "append", committed_at: _dt.datetime | None = None,
+               bulk: bool = True) -> int | None:
         """Write ``df`` and commit it as one new version.
 
         A (source, batch) pair that is already committed is skipped and
@@ -421,36 +442,42 @@ class Table:
         """
         if source is not None and source_batch is not None and self.has_committed(source, source_batch):
             return None
-        added = self.stage(df)
+        added = self.stage(df, bulk=bulk)
         return self.commit_writes(operation, added=added, source=source, source_batch=source_batch,
                                   committed_at=committed_at)
 
     # ------------------------------------------------------------------- read
     def _scan_spec(self, spec_id: int, writes: list[tuple[str, int | None]], layout: Layout,
-                   hidden: bool) -> DataFrame:
+                   hidden: bool, base: str | None = None, naming: str | None = None) -> DataFrame:
         spec = self.spec(spec_id)
         by_source = {p.source_id: p for p in spec if p.transform == "identity"}
         all_fields = {}
         for lay in self.layouts():
             for f in lay.fields:
                 all_fields[f["id"]] = f
+        adopted = {int(k): v for k, v in (self.layouts()[0].__dict__.get("adopted_names") or {}).items()}
+        phys = (lambda fid: adopted.get(fid, f"_absent_{fid}")) if naming == "names" else (lambda fid: f"f{fid}")
         read_fields = []
         for fid, f in sorted(all_fields.items()):
             if fid not in by_source:
-                read_fields.append(T.StructField(f"f{fid}", T._parse_datatype_string(f["type"])))
+                read_fields.append(T.StructField(phys(fid), T._parse_datatype_string(f["type"])))
         lay0 = self.layout()
         for i, o in enumerate(lay0.order):
             read_fields.append(T.StructField(f"_o{i + 1}", T._parse_datatype_string(o["type"])))
         read_fields.append(T.StructField("_tag", T.LongType()))
-        read_fields.append(T.StructField("write", T.StringType()))
+        if naming != "names":
+            read_fields.append(T.StructField("write", T.StringType()))
         for p in spec:
             src = all_fields[p.source_id]
             typ = T.IntegerType() if p.buckets is not None else T._parse_datatype_string(src["type"])
             read_fields.append(T.StructField(p.name, typ))
-        base = self.spec_dir(spec_id)
+        base = base or self.spec_dir(spec_id)
+        paths = [base] if naming == "names" else [f"{base}/write={w}" for w, _ in writes]
         df = (self.spark.read.schema(T.StructType(read_fields))
               .option("basePath", base)
-              .parquet(*[f"{base}/write={w}" for w, _ in writes]))
+              .parquet(*paths))
+        if naming == "names":
+            df = df.withColumn("write", F.lit(writes[0][0]))
         whole = [w for w, u in writes if u is None]
         cond = F.col("write").isin(whole) if whole else F.lit(False)
         for w, u in writes:
@@ -462,8 +489,8 @@ class Table:
         for f in layout.fields:
             p = by_source.get(f["id"])
             if p is None:
-                cols.append(F.col(f"f{f['id']}").alias(f["name"]))
-            elif f["type"] == "string":
+                cols.append(F.col(phys(f["id"])).alias(f["name"]))
+            elif f["type"] == "string" and naming != "names":
                 cols.append(decode_partition_text(F.col(p.name)).alias(f["name"]))
             else:
                 cols.append(F.col(p.name).alias(f["name"]))
@@ -507,12 +534,14 @@ class Table:
         writes = self.live_writes(commit["commit_id"])
         if not writes:
             return self._empty(layout, hidden)
-        by_spec: dict[int, list[tuple[str, int | None]]] = {}
-        for s, w, u in writes:
-            by_spec.setdefault(s, []).append((w, u))
+        origin = self.write_origin()
+        groups: dict[tuple, list[tuple[str, int | None]]] = {}
+        for s_, w, u in writes:
+            loc, naming = origin.get((s_, w), (None, None))
+            groups.setdefault((loc or self.spec_dir(s_), s_, naming), []).append((w, u))
         parts = []
-        for spec_id, ws in sorted(by_spec.items()):
-            df = self._scan_spec(spec_id, ws, layout, hidden or bool(bucket))
+        for (base, spec_id, naming), ws in sorted(groups.items(), key=lambda kv: (kv[0][0], kv[0][1], kv[0][2] or "")):
+            df = self._scan_spec(spec_id, ws, layout, hidden or bool(bucket), base=base, naming=naming)
             if bucket:
                 for colname, b in bucket.items():
                     pf = next((p for p in self.spec(spec_id)
@@ -565,6 +594,48 @@ class Table:
         return rows.select(*[f["name"] for f in lay.fields],
                            *[F.col(o).alias(spec["name"]) for o, spec in zip(order, lay.order)])
 
+    # ---------------------------------------------------------- copies, adoption
+    def clone(self, new_root: str) -> "Table":
+        """A metadata-only copy: same versions and layouts, data files shared.
+
+        The copy's commits point at this table's write folders; the copy
+        writes only under its own root and never deletes the shared files.
+        """
+        src_dir = self.data_dir
+        self.spark.read.schema(LAYOUT_SCHEMA).parquet(f"{self.root}/_layouts") \
+            .coalesce(1).write.parquet(f"{new_root}/_layouts")
+        fix = F.transform("added", lambda w: w.withField(
+            "location", F.coalesce(w["location"], F.concat(F.lit(f"{src_dir}/spec="), w["spec_id"].cast("string")))))
+        if self.commits():
+            self.commit_log().withColumn("added", fix).coalesce(1).write.parquet(f"{new_root}/_commits")
+        return Table(self.spark, new_root)
+
+    @classmethod
+    def adopt(cls, spark: SparkSession, root: str, folder: str,
+              partition_by: list[str] | None = None) -> "Table":
+        """Register a bare folder of Spark-written Parquet files as a table, without rewriting.
+
+        Commit 1 holds the files as they are.  A folder that already is a
+        table root is opened unchanged.
+        """
+        if cls.exists(spark, folder):
+            return cls(spark, folder)
+        if cls.exists(spark, root):
+            return cls(spark, root)
+        found = spark.read.option("basePath", folder).parquet(folder)
+        partition_by = partition_by or []
+        data_cols = [f for f in found.schema.fields if f.name not in partition_by]
+        part_cols = [found.schema[p] for p in partition_by]
+        ordered = data_cols + part_cols
+        fields = [{"id": i + 1, "name": f.name, "type": f.dataType.simpleString()} for i, f in enumerate(ordered)]
+        layout = Layout(schema_id=0, spec_id=0, fields=fields, spec=[], last_field_id=len(fields),
+                        adopted_names={str(f["id"]): f["name"] for f in fields})
+        layout.spec = cls._spec_fields(layout, partition_by)
+        table = cls(spark, root)
+        table._append_layout(layout)
+        table.commit_writes("adopt", added=[(0, "adopted", None, folder.rstrip("/"), "names")])
+        return table
+
     # ------------------------------------------------------------ time travel
     def rollback_to(self, commit_id: int, committed_at: _dt.datetime | None = None) -> int:
         """Make an earlier version current again, as a new 'rollback' commit."""

@@ -132,3 +132,18 @@ def lookup_partition_key(spark: SparkSession, data_dir: str, symbol: str | None
     table = keyed_table(spark, data_dir)
     rows = table.read(bucket={"trade_id": bucket_of_value(trade_id, KEYED_BUCKETS)})
     return rows.where(F.col("trade_id") == F.lit(trade_id)).where(F.col("symbol") == F.lit(symbol))
+
+
+def ingest_fan_out(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feed both tables from the log as two independent streaming jobs; rows tagged by table."""
+    from tidelake.plans.common import log_stream
+    from tidelake.session import fresh_dir
+    from tidelake.streaming.ingest import fan_out, run_until_caught_up
+    append, keyed, jobs = fan_out(spark, lambda: log_stream(spark, data_dir), fresh_dir(spark, "fan-append"),
+                                  fresh_dir(spark, "fan-keyed"), fresh_dir(spark, "fan-checkpoints"),
+                                  {"availableNow": True})
+    for job in jobs:
+        run_until_caught_up(job)
+    a = append.read().select(F.lit("append").alias("target"), *TRADE_FIELDS)
+    k = keyed.read().select(F.lit("keyed").alias("target"), *TRADE_FIELDS)
+    return a.unionByName(k)

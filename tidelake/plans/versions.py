@@ -60,7 +60,7 @@ def backfill(table: Table, rows: DataFrame, batches: list[tuple[int, _dt.datetim
     """Write all batches in one job and commit one version per batch; returns batch -> version."""
     if not batches:
         return {}
-    added = table.stage(rows, tag_col=F.col("batch_id"))
+    added = table.stage(rows, tag_col=F.col("batch_id"), bulk=True)
     specs = []
     for b, when in batches:
         specs.append(dict(operation=operation, added=[(s, w, b) for s, w in added],
@@ -220,3 +220,22 @@ def compact_keyed(spark: SparkSession, data_dir: str) -> DataFrame:
     root = table.root
     keyed_ops.compact_keyed(table, changelog_root=f"{root}/changelog")
     return table.read()
+
+
+def committed_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each committed micro-batch of each job once, with attempts and offsets read."""
+    from tidelake.operators.offsets import committed_batches as batches
+    return batches(read_raw(spark, data_dir, "batch_offsets"))
+
+
+def resume_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each job resumes: next batch id and offset per log partition."""
+    from tidelake.operators.offsets import resume_offsets as resume
+    return resume(read_raw(spark, data_dir, "batch_offsets"))
+
+
+def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each job trails the end of each log partition."""
+    from tidelake.operators.offsets import consumer_lag as lag
+    from tidelake.plans.common import log
+    return lag(log(spark, data_dir), read_raw(spark, data_dir, "batch_offsets"))
