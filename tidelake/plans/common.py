@@ -81,3 +81,88 @@ def append_table(spark: SparkSession, data_dir: str) -> Table:
 def keyed_table(spark: SparkSession, data_dir: str) -> Table:
     """The keyed table after streaming the whole log into it."""
     return _ingested(spark, data_dir, "keyed")
+
+
+# DuckDB statement of the decoding rules, shared by the reference SQL of the
+# jobs: distinct records, the UTF-8 JSON objects among them, and their five
+# typed trade fields.  `trades` is the append table after ingest, `keyed`
+# the keyed table (latest record per trade_id by broker time, partition,
+# offset).
+DECODED_TRADES_CTE = r"""
+recs AS (
+  SELECT * EXCLUDE (_rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY topic, "partition", "offset" ORDER BY "timestamp") AS _rn
+    FROM trade_log)
+  WHERE _rn = 1
+),
+texts AS (
+  SELECT *, CASE WHEN octet_length(value) > 0 THEN TRY(decode(value)) END AS _s FROM recs
+),
+objs AS (
+  SELECT * FROM texts WHERE CASE WHEN json_valid(_s) THEN json_type(_s::JSON) = 'OBJECT' ELSE FALSE END
+),
+fields AS (
+  SELECT topic, "partition", "offset", "timestamp", key, value, _s,
+    json_type(_s, '$.trade_id') AS _t_id, json_extract_string(_s, '$.trade_id') AS _x_id,
+    json_type(_s, '$.symbol') AS _t_sym, json_extract_string(_s, '$.symbol') AS _x_sym,
+    json_type(_s, '$.price') AS _t_price, json_extract_string(_s, '$.price') AS _x_price,
+    json_type(_s, '$.volume') AS _t_vol, json_extract_string(_s, '$.volume') AS _x_vol,
+    json_type(_s, '$.trade_time') AS _t_time, json_extract_string(_s, '$.trade_time') AS _x_time
+  FROM objs
+),
+decoded AS (
+  SELECT topic, "partition", "offset", "timestamp", key, value, _s,
+    _t_id, _t_sym, _t_price, _t_vol, _t_time, _x_time,
+    CASE WHEN _t_id = 'VARCHAR' THEN _x_id END AS trade_id,
+    CASE WHEN _t_sym = 'VARCHAR' THEN _x_sym END AS symbol,
+    CASE WHEN _t_price IN ('DOUBLE', 'UBIGINT', 'BIGINT', 'HUGEINT') THEN TRY_CAST(_x_price AS DOUBLE)
+         WHEN _t_price = 'VARCHAR' AND regexp_full_match(_x_price, '-?[0-9]+(\.[0-9]+)?')
+           THEN TRY_CAST(_x_price AS DOUBLE) END AS price,
+    CASE WHEN _t_vol IN ('DOUBLE', 'UBIGINT', 'BIGINT', 'HUGEINT')
+              AND TRY_CAST(_x_vol AS DOUBLE) = floor(TRY_CAST(_x_vol AS DOUBLE))
+              AND TRY_CAST(_x_vol AS DOUBLE) BETWEEN -2147483648 AND 2147483647
+           THEN CAST(TRY_CAST(_x_vol AS DOUBLE) AS INTEGER)
+         WHEN _t_vol = 'VARCHAR' AND regexp_full_match(_x_vol, '-?[0-9]+')
+           THEN TRY_CAST(_x_vol AS INTEGER) END AS volume,
+    CASE WHEN _t_time = 'VARCHAR' AND regexp_full_match(_x_time,
+              '[0-9]{4}-[0-9]{2}-[0-9]{2}T([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](\.[0-9]{1,9})?')
+         THEN TRY_CAST(substr(_x_time, 1, 19) || '.' ||
+                       substr(rpad(coalesce(regexp_extract(_x_time, '\.([0-9]+)$', 1), ''), 3, '0'), 1, 3)
+                       AS TIMESTAMP) END AS trade_time
+  FROM fields
+),
+trades AS (
+  SELECT trade_id, symbol, price, volume, trade_time FROM decoded
+),
+keyed AS (
+  SELECT trade_id, symbol, price, volume, trade_time FROM (
+    SELECT *, row_number() OVER (PARTITION BY trade_id ORDER BY "timestamp" DESC, "partition" DESC, "offset" DESC) AS _rn
+    FROM decoded WHERE trade_id IS NOT NULL)
+  WHERE _rn = 1
+)
+"""
+
+# Committed batches of each job and their offset ranges.
+COMMITTED_RANGES_CTE = r"""
+batch_state AS (
+  SELECT query_name, batch_id, min(committed_at) AS committed_at
+  FROM batch_offsets GROUP BY query_name, batch_id HAVING min(committed_at) IS NOT NULL
+),
+batch_ranges AS (
+  SELECT o.query_name, o.batch_id, s.committed_at, o.topic, o."partition",
+         min(o.start_offset) AS start_offset, max(o.end_offset) AS end_offset
+  FROM batch_offsets o JOIN batch_state s USING (query_name, batch_id)
+  GROUP BY o.query_name, o.batch_id, s.committed_at, o.topic, o."partition"
+),
+batch_order AS (
+  SELECT query_name, batch_id, committed_at,
+         row_number() OVER (PARTITION BY query_name ORDER BY batch_id) - 1 AS i,
+         count(*) OVER (PARTITION BY query_name) AS n
+  FROM batch_state
+),
+in_batch AS (
+  SELECT d.*, r.query_name, r.batch_id FROM decoded d JOIN batch_ranges r
+    ON d.topic = r.topic AND d."partition" = r."partition"
+   AND d."offset" >= r.start_offset AND d."offset" < r.end_offset
+)
+"""

@@ -11,6 +11,7 @@ from tidelake.functions.decode import (TRADE_FIELDS, decode_trades, iso_timestam
 from tidelake.functions.encode import trade_json
 from tidelake.operators.ordering import global_index, running_max_before
 from tidelake.operators.table import Table, latest_rows
+from tidelake.plans.common import DECODED_TRADES_CTE as _CTE
 from tidelake.plans.common import log, log_stream, records
 from tidelake.plans.tables import scan_keyed_table
 from tidelake.session import fresh_dir
@@ -25,7 +26,7 @@ def json_decode_tolerant(spark: SparkSession, data_dir: str) -> DataFrame:
     return decode_trades(records(spark, data_dir), keep=["partition", "offset"])
 
 
-def iso_timestamp_millis_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def parse_trade_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """trade_time text of each decodable record and its millisecond timestamp."""
     objs = with_decode_state(records(spark, data_dir)).where(F.col("_obj").isNotNull())
     v = object_field(F.col("_obj"), "trade_time")
@@ -42,7 +43,7 @@ def json_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.select("partition", "offset", trade_json().alias("json"))
 
 
-def bucket_of_trade(spark: SparkSession, data_dir: str, buckets: int = 16) -> DataFrame:
+def trade_buckets(spark: SparkSession, data_dir: str, buckets: int = 16) -> DataFrame:
     """Hash bucket of every distinct decoded trade_id."""
     ids = json_decode_tolerant(spark, data_dir).where(F.col("trade_id").isNotNull()).select("trade_id").distinct()
     return ids.withColumn("bucket", bucket_of("trade_id", buckets))
@@ -212,3 +213,62 @@ def stream_micro_batch(spark: SparkSession, data_dir: str, max_records: int = 50
     return groups.select("batch_id", "topic", "partition", "start_offset",
                          F.coalesce(F.lead("start_offset").over(w), F.col("_last") + 1).alias("end_offset"),
                          "records")
+
+
+# Reference SQL (DuckDB over the raw tables) for the jobs above.
+
+JSON_DECODE_TOLERANT_SQL = f"""WITH {_CTE}
+SELECT "partition", "offset", trade_id, symbol, price, volume, trade_time FROM decoded"""
+PARSE_TRADE_TIMES_SQL = f"""WITH {_CTE}
+SELECT "partition", "offset", _x_time AS trade_time_text, trade_time FROM decoded WHERE _t_time = 'VARCHAR'"""
+REJECTED_MESSAGES_SQL = f"""WITH {_CTE}
+SELECT topic, "partition", "offset", key, value,
+  CASE WHEN value IS NULL THEN 'null_value'
+       WHEN octet_length(value) = 0 THEN 'empty'
+       WHEN _s IS NULL OR NOT json_valid(_s) THEN 'not_json'
+       ELSE 'not_object' END AS reason
+FROM texts
+WHERE NOT coalesce(CASE WHEN json_valid(_s) THEN json_type(_s::JSON) = 'OBJECT' ELSE FALSE END, FALSE)"""
+DECODE_FIELD_ERRORS_SQL = f"""WITH {_CTE},
+states AS (
+  SELECT 'trade_id' AS field, _t_id AS t, trade_id IS NOT NULL AS ok FROM decoded
+  UNION ALL SELECT 'symbol', _t_sym, symbol IS NOT NULL FROM decoded
+  UNION ALL SELECT 'price', _t_price, price IS NOT NULL FROM decoded
+  UNION ALL SELECT 'volume', _t_vol, volume IS NOT NULL FROM decoded
+  UNION ALL SELECT 'trade_time', _t_time, trade_time IS NOT NULL FROM decoded
+)
+SELECT field,
+  count(*) FILTER (WHERE t IS NULL) AS missing,
+  count(*) FILTER (WHERE t = 'NULL') AS json_null,
+  count(*) FILTER (WHERE t IS NOT NULL AND t <> 'NULL' AND NOT ok) AS invalid,
+  count(*) FILTER (WHERE ok) AS valid
+FROM states GROUP BY field"""
+DUPLICATE_MESSAGES_SQL = f"""WITH {_CTE}
+SELECT topic, "partition", min("offset") AS first_offset, max("offset") AS last_offset,
+       count(*) AS copies, key
+FROM recs WHERE value IS NOT NULL
+GROUP BY topic, "partition", key, value HAVING count(*) > 1"""
+STREAM_WATERMARK_SQL = JSON_DECODE_TOLERANT_SQL
+STREAM_SOURCE_SQL = f"""WITH {_CTE}
+SELECT key, value, topic, "partition", "offset", "timestamp", "timestampType" FROM recs"""
+LOG_PEEK_SQL = f"""WITH {_CTE}
+SELECT "partition", "offset", key, value, "timestamp" FROM recs ORDER BY "partition", "offset" LIMIT 10"""
+LOG_OFFSETS_SQL = """SELECT topic, "partition", min("offset") AS earliest_offset, max("offset") + 1 AS next_offset,
+       count(DISTINCT "offset") AS records
+FROM trade_log GROUP BY topic, "partition\""""
+LATE_ARRIVALS_SQL = f"""WITH {_CTE},
+seen AS (
+  SELECT "partition", "offset", trade_id, symbol, trade_time,
+    max(trade_time) OVER (ORDER BY "timestamp", "partition", "offset"
+                          ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - INTERVAL 5 SECOND AS watermark
+  FROM decoded WHERE trade_time IS NOT NULL
+)
+SELECT "partition", "offset", trade_id, symbol, trade_time, watermark,
+       CAST(epoch_ms(watermark) - epoch_ms(trade_time) AS BIGINT) AS lateness_ms
+FROM seen WHERE trade_time < watermark"""
+LATEST_PER_KEY_SQL = f"""WITH {_CTE}
+SELECT trade_id, symbol, price, volume, trade_time, "partition", "offset", versions FROM (
+  SELECT *, row_number() OVER (PARTITION BY trade_id ORDER BY "timestamp" DESC, "partition" DESC, "offset" DESC) AS _rn,
+         count(*) OVER (PARTITION BY trade_id) AS versions
+  FROM decoded WHERE trade_id IS NOT NULL)
+WHERE _rn = 1"""

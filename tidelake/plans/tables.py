@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tidelake.functions.bucket import bucket_of_value
 from tidelake.functions.decode import TRADE_FIELDS
 from tidelake.operators import analytics
+from tidelake.plans.common import DECODED_TRADES_CTE as _CTE
 from tidelake.plans.common import append_table, keyed_table
 from tidelake.streaming.ingest import KEYED_BUCKETS
 
@@ -147,3 +148,41 @@ def ingest_fan_out(spark: SparkSession, data_dir: str) -> DataFrame:
     a = append.read().select(F.lit("append").alias("target"), *TRADE_FIELDS)
     k = keyed.read().select(F.lit("keyed").alias("target"), *TRADE_FIELDS)
     return a.unionByName(k)
+
+
+# Reference SQL (DuckDB over the raw tables) for the jobs above.
+
+_BUSIEST_SYMBOL = """(SELECT symbol FROM trades WHERE symbol IS NOT NULL GROUP BY symbol
+                      ORDER BY count(*) DESC, symbol LIMIT 1)"""
+_SAMPLE_KEY = "(SELECT trade_id FROM keyed WHERE symbol IS NOT NULL ORDER BY trade_id LIMIT 1)"
+
+SCAN_APPEND_TABLE_SQL = f"WITH {_CTE} SELECT * FROM trades"
+SCAN_KEYED_TABLE_SQL = f"WITH {_CTE} SELECT * FROM keyed"
+SYMBOL_SUMMARY_SQL = f"""WITH {_CTE}
+SELECT symbol, count(*) AS trades, sum(price) AS total_value FROM trades GROUP BY symbol
+ORDER BY trades DESC"""
+COUNT_ALL_SQL = f"""WITH {_CTE}
+SELECT 'append' AS target, count(*) AS rows FROM trades
+UNION ALL SELECT 'keyed', count(*) FROM keyed"""
+COUNT_FILTERED_SQL = f"""WITH {_CTE}
+SELECT count(*) AS rows FROM keyed WHERE symbol = {_BUSIEST_SYMBOL}"""
+COUNT_BY_GROUP_SQL = f"WITH {_CTE} SELECT symbol, count(*) AS rows FROM trades GROUP BY symbol"
+KEYED_SYMBOL_COUNTS_SQL = f"WITH {_CTE} SELECT symbol, count(*) AS trades FROM keyed GROUP BY symbol"
+CHART_METRICS_SQL = f"""WITH {_CTE}
+SELECT symbol, count(*) AS trades, CAST(sum(volume) AS BIGINT) AS volume_sum, avg(price) AS price_avg
+FROM trades GROUP BY symbol"""
+CHART_TIME_SERIES_SQL = f"""WITH {_CTE}
+SELECT CAST(trade_time AS DATE) AS day, symbol, count(*) AS trades, CAST(sum(volume) AS BIGINT) AS volume_sum,
+       avg(price) AS price_avg
+FROM trades WHERE trade_time IS NOT NULL GROUP BY 1, 2"""
+PROJECT_COLUMNS_SQL = f"WITH {_CTE} SELECT trade_id, symbol, price FROM trades"
+FILTER_PARTITION_SQL = f"WITH {_CTE} SELECT * FROM trades WHERE symbol = {_BUSIEST_SYMBOL}"
+FILTER_RANGE_SQL = f"WITH {_CTE} SELECT * FROM trades WHERE price > 1000"
+FILTER_CONJUNCTION_SQL = f"WITH {_CTE} SELECT * FROM trades WHERE symbol = {_BUSIEST_SYMBOL} AND price > 1000"
+FILTER_LIKE_PREFIX_SQL = f"WITH {_CTE} SELECT * FROM trades WHERE starts_with(trade_id, 'a')"
+LOOKUP_BY_KEY_SQL = f"WITH {_CTE} SELECT * FROM keyed WHERE trade_id = {_SAMPLE_KEY}"
+LOOKUP_PARTITION_KEY_SQL = f"""WITH {_CTE}
+SELECT * FROM keyed WHERE trade_id = {_SAMPLE_KEY}
+  AND symbol = (SELECT symbol FROM keyed WHERE trade_id = {_SAMPLE_KEY})"""
+INGEST_FAN_OUT_SQL = f"""WITH {_CTE}
+SELECT 'append' AS target, * FROM trades UNION ALL SELECT 'keyed' AS target, * FROM keyed"""

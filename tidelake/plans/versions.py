@@ -20,7 +20,7 @@ from tidelake.operators import keyed as keyed_ops
 from tidelake.operators import maintenance
 from tidelake.operators.offsets import assign_batches, committed_ranges
 from tidelake.operators.table import Table
-from tidelake.plans.common import read_raw, records
+from tidelake.plans.common import COMMITTED_RANGES_CTE, DECODED_TRADES_CTE, read_raw, records
 from tidelake.session import fresh_dir
 from tidelake.streaming.ingest import (APPEND_JOB, KEYED_JOB, create_append_table, create_keyed_table,
                                        upsert_batch)
@@ -239,3 +239,87 @@ def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     from tidelake.operators.offsets import consumer_lag as lag
     from tidelake.plans.common import log
     return lag(log(spark, data_dir), read_raw(spark, data_dir, "batch_offsets"))
+
+
+# Reference SQL (DuckDB over the raw tables) for the jobs above.
+_VERSIONS_CTE = f"{DECODED_TRADES_CTE},{COMMITTED_RANGES_CTE}"
+_APPEND_AT = """(SELECT batch_id FROM batch_order WHERE query_name = 'trades_to_append' AND i = {pos})"""
+_KEYED_AT = """(SELECT batch_id FROM batch_order WHERE query_name = 'trades_to_keyed' AND i = {pos})"""
+_APPEND_ROWS = ("SELECT trade_id, symbol, price, volume, trade_time FROM in_batch "
+                "WHERE query_name = 'trades_to_append' AND batch_id <= {upto}")
+_KEYED_AT_VERSION = """SELECT trade_id, symbol, price, volume, trade_time FROM (
+  SELECT *, row_number() OVER (PARTITION BY trade_id ORDER BY "timestamp" DESC, "partition" DESC, "offset" DESC) AS _rn
+  FROM in_batch WHERE query_name = 'trades_to_keyed' AND trade_id IS NOT NULL AND batch_id <= {upto})
+WHERE _rn = 1"""
+
+READ_AS_OF_VERSION_SQL = f"WITH {_VERSIONS_CTE} " + _APPEND_ROWS.format(upto=_APPEND_AT.format(pos="n // 2"))
+ROLLBACK_TO_VERSION_SQL = READ_AS_OF_VERSION_SQL
+COUNT_AS_OF_VERSION_SQL = f"""WITH {_VERSIONS_CTE},
+per_batch AS (SELECT batch_id, count(*) AS n FROM in_batch WHERE query_name = 'trades_to_append' GROUP BY batch_id)
+SELECT b.batch_id, b.committed_at,
+  CAST(sum(coalesce(p.n, 0)) OVER (ORDER BY b.batch_id) AS BIGINT) AS rows
+FROM batch_order b LEFT JOIN per_batch p USING (batch_id) WHERE b.query_name = 'trades_to_append'"""
+ROLLBACK_TO_TIMESTAMP_SQL = f"""WITH {_VERSIONS_CTE},
+cut AS (SELECT committed_at AS ts FROM batch_order WHERE query_name = 'trades_to_append' AND i = n // 2),
+target AS (SELECT arg_max(batch_id, committed_at) AS b FROM batch_order
+           WHERE query_name = 'trades_to_append' AND committed_at < (SELECT ts FROM cut))
+""" + _APPEND_ROWS.format(upto="(SELECT b FROM target)")
+APPEND_CHANGES_BETWEEN_SQL = f"""WITH {_VERSIONS_CTE}
+SELECT batch_id, trade_id, symbol, price, volume, trade_time FROM in_batch
+WHERE query_name = 'trades_to_append' AND batch_id > {_APPEND_AT.format(pos="n // 4")}
+  AND batch_id <= {_APPEND_AT.format(pos="(3 * n) // 4")}"""
+SCAN_COMMITTED_BY_PATH_SQL = f"""WITH {_VERSIONS_CTE}
+SELECT trade_id, symbol, price, volume, trade_time FROM in_batch
+WHERE query_name = 'trades_to_append'
+  AND batch_id < (SELECT count(*) // 2 FROM batch_state WHERE query_name = 'trades_to_append')"""
+COMPACT_FILES_SQL = f"WITH {_VERSIONS_CTE} " + _APPEND_ROWS.format(upto="(SELECT max(batch_id) FROM in_batch)")
+ROLLBACK_KEYED_SQL = f"WITH {_VERSIONS_CTE} " + _KEYED_AT_VERSION.format(upto=_KEYED_AT.format(pos="n // 2"))
+COMPACT_KEYED_SQL = f"WITH {_VERSIONS_CTE} " + _KEYED_AT_VERSION.format(
+    upto="(SELECT max(batch_id) FROM batch_state WHERE query_name = 'trades_to_keyed')")
+UPSERT_ROWS_SQL = f"""WITH {_VERSIONS_CTE},
+pairs AS (
+  SELECT batch_id, row_number() OVER (ORDER BY batch_id) - 1 AS i, count(*) OVER () AS n FROM batch_state a
+  WHERE query_name = 'trades_to_keyed' AND EXISTS (
+    SELECT 1 FROM batch_state b WHERE b.query_name = 'trades_to_keyed' AND b.batch_id = a.batch_id + 1)
+)
+""" + _KEYED_AT_VERSION.format(upto="(SELECT batch_id + 1 FROM pairs WHERE i = n // 2)")
+KEYED_CHANGELOG_SQL = f"""WITH {_VERSIONS_CTE},
+v1 AS ({_KEYED_AT_VERSION.format(upto=_KEYED_AT.format(pos="n // 4"))}),
+v2 AS ({_KEYED_AT_VERSION.format(upto=_KEYED_AT.format(pos="(3 * n) // 4"))}),
+j AS (
+  SELECT coalesce(v1.trade_id, v2.trade_id) AS trade_id, v1.trade_id IS NOT NULL AS in1, v2.trade_id IS NOT NULL AS in2,
+    v1.symbol AS s1, v1.price AS p1, v1.volume AS q1, v1.trade_time AS t1,
+    v2.symbol AS s2, v2.price AS p2, v2.volume AS q2, v2.trade_time AS t2
+  FROM v1 FULL OUTER JOIN v2 ON v1.trade_id = v2.trade_id
+)
+SELECT 'insert' AS change_type, trade_id, s2 AS symbol, p2 AS price, q2 AS volume, t2 AS trade_time FROM j WHERE NOT in1
+UNION ALL SELECT 'delete', trade_id, s1, p1, q1, t1 FROM j WHERE NOT in2
+UNION ALL SELECT 'update_before', trade_id, s1, p1, q1, t1 FROM j
+  WHERE in1 AND in2 AND (s1, p1, q1, t1) IS DISTINCT FROM (s2, p2, q2, t2)
+UNION ALL SELECT 'update_after', trade_id, s2, p2, q2, t2 FROM j
+  WHERE in1 AND in2 AND (s1, p1, q1, t1) IS DISTINCT FROM (s2, p2, q2, t2)"""
+COMMITTED_BATCHES_SQL = """SELECT query_name, batch_id, min(committed_at) AS committed_at,
+  CAST(count(DISTINCT attempt) AS INTEGER) AS attempts,
+  (SELECT sum(span) FROM (SELECT max(end_offset - start_offset) AS span FROM batch_offsets p
+    WHERE p.query_name = o.query_name AND p.batch_id = o.batch_id GROUP BY topic, "partition")) AS offsets_read
+FROM batch_offsets o GROUP BY query_name, batch_id HAVING min(committed_at) IS NOT NULL"""
+RESUME_OFFSETS_SQL = """WITH done AS (
+  SELECT query_name, batch_id FROM batch_offsets GROUP BY query_name, batch_id HAVING min(committed_at) IS NOT NULL
+),
+last AS (SELECT query_name, max(batch_id) AS b FROM done GROUP BY query_name),
+parts AS (SELECT query_name, topic, "partition", min(start_offset) AS first_offset FROM batch_offsets
+          GROUP BY query_name, topic, "partition"),
+ends AS (SELECT o.query_name, o.topic, o."partition", max(o.end_offset) AS e
+         FROM batch_offsets o JOIN last l ON o.query_name = l.query_name AND o.batch_id = l.b
+         GROUP BY o.query_name, o.topic, o."partition")
+SELECT p.query_name, p.topic, p."partition", coalesce(l.b + 1, 0) AS next_batch_id,
+       coalesce(e.e, p.first_offset) AS resume_offset
+FROM parts p LEFT JOIN last l USING (query_name) LEFT JOIN ends e USING (query_name, topic, "partition")"""
+CONSUMER_LAG_SQL = f"""WITH resume AS ({RESUME_OFFSETS_SQL}),
+logp AS (SELECT topic, "partition", max("offset") + 1 AS log_end_offset, min("offset") AS log_start
+         FROM trade_log GROUP BY topic, "partition"),
+jobs AS (SELECT DISTINCT query_name, topic FROM batch_offsets)
+SELECT j.query_name, l.topic, l."partition", l.log_end_offset,
+  coalesce(r.resume_offset, l.log_start) AS resume_offset,
+  l.log_end_offset - coalesce(r.resume_offset, l.log_start) AS lag
+FROM jobs j JOIN logp l USING (topic) LEFT JOIN resume r USING (query_name, topic, "partition")"""
