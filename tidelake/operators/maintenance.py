@@ -47,7 +47,7 @@ def compact_files(table: Table, target_bytes: int = TARGET_FILE_BYTES,
     layout = table.layout()
     keep = [f["name"] for f in layout.fields] + [F.col(f"_o{i + 1}").alias(o["name"])
                                                  for i, o in enumerate(layout.order)]
-    added = table.stage(rows.where(chosen).select(*keep), max_records_per_file=max_records_per_file, bulk=True)
+    added = table.stage(rows.where(chosen).select(*keep), max_records_per_file=max_records_per_file, bulk=False)
     return table.commit_writes("replace", added=added, removed=[(s, w) for s, w in small if (s, w) in live])
 
 

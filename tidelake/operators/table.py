@@ -17,8 +17,8 @@ dropped and added again gets a new id, so old files read NULL in it.
 
 Identity partition values live only in folder names and are read back from
 them, so a filter on such a column prunes folders.  String values are stored
-through a reversible encoding so that the empty string, which Spark would
-write as the NULL partition, keeps its identity.
+through a reversible encoding so that the empty string (which Spark would
+write as the NULL partition) and control characters keep their identity.
 
 A backfill of many commits is one Spark job: its rows carry a hidden
 ``_tag`` (the commit that added them) and each commit refers to the write
@@ -67,16 +67,26 @@ LAYOUT_SCHEMA = T.StructType([
     T.StructField("doc", T.StringType(), False),
 ])
 
-_ESC = "\u0000"
+_ESC = "\u0001"
 
 
 def encode_partition_text(c: Column) -> Column:
-    """Reversible folder value for a string: '' and values starting with NUL get a NUL prefix."""
-    return F.when((c == "") | c.startswith(_ESC), F.concat(F.lit(_ESC), c)).otherwise(c)
+    """Reversible folder value for a string.
+
+    Spark writes '' as the NULL partition and cannot put U+0000 in a folder
+    name, so such values (and any containing the escape mark U+0001) are
+    stored as U+0001 followed by the value with U+0001 written as
+    U+0001 U+0002 and U+0000 as U+0001 U+0003.  Other values are unchanged.
+    """
+    body = F.replace(F.replace(c, F.lit(_ESC), F.lit(_ESC + "\u0002")), F.lit("\u0000"), F.lit(_ESC + "\u0003"))
+    special = (c == "") | c.contains(_ESC) | c.contains("\u0000")
+    return F.when(special, F.concat(F.lit(_ESC), body)).otherwise(c)
 
 
 def decode_partition_text(c: Column) -> Column:
-    return F.when(c.startswith(_ESC), F.substring(c, 2, 1 << 30)).otherwise(c)
+    body = F.substring(c, 2, 1 << 30)
+    plain = F.replace(F.replace(body, F.lit(_ESC + "\u0003"), F.lit("\u0000")), F.lit(_ESC + "\u0002"), F.lit(_ESC))
+    return F.when(c.startswith(_ESC), plain).otherwise(c)
 
 
 @dataclass
