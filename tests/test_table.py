@@ -1,3 +1,4 @@
+from collections import Counter
 import datetime as dt
 import uuid
 
@@ -132,9 +133,9 @@ def test_expiry_after_rollback(spark):
     v1 = table.append(rows(spark, [("a", "INFY", 1.0, 1, None)]))
     v2 = table.append(rows(spark, [("b", "INFY", 1.0, 1, None)]))
     table.rollback_to(v1)
-    before = sorted(table.read().collect())
+    before = Counter(table.read().collect())
     maintenance.expire(table, [v1, v2])
-    assert sorted(table.read().collect()) == before
+    assert Counter(table.read().collect()) == before
     with pytest.raises(VersionNotFound):
         table.read(v2)
 
@@ -143,10 +144,10 @@ def test_compact_files_keeps_rows_and_versions(spark):
     table = create_append_table(spark, fresh_dir(spark, "f"))
     versions = [table.append(rows(spark, [(f"r{i}", "INFY" if i % 2 else "TCS", float(i), i, None)]))
                 for i in range(6)]
-    before = sorted(table.read().collect())
+    before = Counter(table.read().collect())
     cid = maintenance.compact_files(table)
     assert table.commit(cid)["operation"] == "replace"
-    assert sorted(table.read().collect()) == before
+    assert Counter(table.read().collect()) == before
     assert table.read(versions[2]).count() == 3
     files = maintenance.live_files(table).count()
     assert files <= 2

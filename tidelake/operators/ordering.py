@@ -25,7 +25,7 @@ def _laid_out(df: DataFrame, order: list[str], partitions: int | None) -> DataFr
 
 
 def global_index(df: DataFrame, order: list[str], partitions: int | None = None,
-                 name: str = "index") -> DataFrame:
+                 name: str = "ordinal") -> DataFrame:
     """Adds a 0-based position in ``order`` (which must be a total order)."""
     laid = _laid_out(df, order, partitions).withColumn("_pid", F.spark_partition_id()) \
         .withColumn("_local", F.monotonically_increasing_id())

@@ -169,10 +169,10 @@ def publish_trades(spark: SparkSession, data_dir: str, partitions: int = 6,
                        F.encode(trade_json(), "UTF-8").alias("value"),
                        bucket_of("trade_id", partitions).alias("partition"))
     indexed = global_index(msgs, ["partition", "key"])
-    firsts = indexed.groupBy("partition").agg(F.min("index").alias("_first"))
+    firsts = indexed.groupBy("partition").agg(F.min("ordinal").alias("_first"))
     out = (indexed.join(F.broadcast(firsts), "partition")
            .select("key", "value", F.lit(topic).alias("topic"), "partition",
-                   (F.col("index") - F.col("_first")).alias("offset"),
+                   (F.col("ordinal") - F.col("_first")).alias("offset"),
                    F.current_timestamp().alias("timestamp")))
     path = fresh_dir(spark, f"topic-{topic}")
     out.withColumn("timestampType", F.lit(1)).write.partitionBy("partition").parquet(path)
@@ -204,7 +204,7 @@ def stream_micro_batch(spark: SparkSession, data_dir: str, max_records: int = 50
     """
     keys = records(spark, data_dir).select("topic", "partition", "offset")
     numbered = global_index(keys, ["topic", "partition", "offset"])
-    groups = (numbered.withColumn("batch_id", F.floor(F.col("index") / max_records).cast("bigint"))
+    groups = (numbered.withColumn("batch_id", F.floor(F.col("ordinal") / max_records).cast("bigint"))
               .groupBy("batch_id", "topic", "partition")
               .agg(F.min("offset").alias("start_offset"), F.max("offset").alias("_last"),
                    F.count(F.lit(1)).alias("records")))
