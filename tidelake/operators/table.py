@@ -37,6 +37,7 @@ import uuid
 from dataclasses import dataclass, field
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -386,7 +387,11 @@ class Table:
         # a hot value is spread over several tasks by the sampled bounds.
         # ``bulk=False`` rebalances instead and lets AQE size the tasks, which
         # suits large writes into few folders.
+        persisted = None
         if part_names and bulk:
+            # The range bounds are sampled from the input; persisting it
+            # keeps that pass from computing the input a second time.
+            persisted = phys = phys.persist(StorageLevel.MEMORY_AND_DISK)
             n = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
             tiebreak = F.xxhash64(*[F.col(c) for c in phys.columns])
             phys = phys.repartitionByRange(n, "write", *part_names, tiebreak)
@@ -397,7 +402,11 @@ class Table:
         writer = phys.write.mode("append").partitionBy("write", *part_names)
         if max_records_per_file:
             writer = writer.option("maxRecordsPerFile", max_records_per_file)
-        writer.parquet(self.spec_dir(spec_id))
+        try:
+            writer.parquet(self.spec_dir(spec_id))
+        finally:
+            if persisted is not None:
+                persisted.unpersist()
         made = {n.split("=", 1)[1] for n in list_children(self.spark, self.spec_dir(spec_id))
                 if n.startswith("write=")}
         if single is not None:

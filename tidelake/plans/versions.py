@@ -90,7 +90,8 @@ def build_keyed_versions(spark: SparkSession, data_dir: str, high: int | None =
     return table, backfill(table, rows, batches, KEYED_JOB, operation="upsert")
 
 
-def _shared_versions(spark: SparkSession, data_dir: str, kind: str) -> tuple[Table, dict[int, int]]:
+def shared_versions(spark: SparkSession, data_dir: str, kind: str) -> tuple[Table, dict[int, int]]:
+    """The per-batch versioned table of a job (built once per data folder and session, then shared)."""
     from tidelake.plans.common import _fingerprint
     key = _fingerprint(spark, data_dir) + (kind,)
     if key not in _shared:
@@ -99,6 +100,23 @@ def _shared_versions(spark: SparkSession, data_dir: str, kind: str) -> tuple[Tab
     return _shared[key]
 
 
+def _copy_of(spark: SparkSession, data_dir: str, kind: str, label: str) -> tuple[Table, dict[int, int]]:
+    """A metadata-only clone of the shared versioned table, for jobs that change it."""
+    table, versions = shared_versions(spark, data_dir, kind)
+    return table.clone(fresh_dir(spark, label)), versions
+
+
+def _compacted_keyed(spark: SparkSession, data_dir: str) -> tuple[Table, dict[int, int]]:
+    """The shared keyed table after one full compaction (built once, then only read or cloned)."""
+    from tidelake.plans.common import _fingerprint
+    key = _fingerprint(spark, data_dir) + ("keyed-compacted",)
+    if key not in _shared:
+        table, versions = _copy_of(spark, data_dir, "keyed", "keyed-compacted")
+        keyed_ops.compact_keyed(table, changelog_root=f"{table.root}/changelog")
+        _shared[key] = (Table(spark, table.root), versions)
+    return _shared[key]
+
+
 def middle_batch(spark: SparkSession, data_dir: str, job: str = APPEND_JOB) -> int:
     """The committed batch in the middle of a job's history, a default version."""
     batches = batch_list(spark, data_dir, job)
@@ -108,7 +126,7 @@ def middle_batch(spark: SparkSession, data_dir: str, job: str = APPEND_JOB) -> i
 def read_as_of_version(spark: SparkSession, data_dir: str, batch: int | None = None) -> DataFrame:
     """The append table as of the version that committed ``batch``."""
     batch = middle_batch(spark, data_dir) if batch is None else batch
-    table, versions = _shared_versions(spark, data_dir, "append")
+    table, versions = shared_versions(spark, data_dir, "append")
     return table.read(versions[batch])
 
 
@@ -118,7 +136,7 @@ def count_as_of_version(spark: SparkSession, data_dir: str) -> DataFrame:
     Counts come from the rows each version added, accumulated in version
     order, instead of re-reading every version.
     """
-    table, versions = _shared_versions(spark, data_dir, "append")
+    table, versions = shared_versions(spark, data_dir, "append")
     added = table.scan(hidden=True).groupBy(F.col("_tag").alias("batch_id")).agg(F.count(F.lit(1)).alias("n"))
     batches = spark.createDataFrame(batch_list(spark, data_dir, APPEND_JOB),
                                     "batch_id long, committed_at timestamp")
@@ -132,7 +150,7 @@ def count_as_of_version(spark: SparkSession, data_dir: str) -> DataFrame:
 def rollback_to_version(spark: SparkSession, data_dir: str, batch: int | None = None) -> DataFrame:
     """Roll a fresh copy of the append table back to the version of ``batch``."""
     batch = middle_batch(spark, data_dir) if batch is None else batch
-    table, versions = build_append_versions(spark, data_dir)
+    table, versions = _copy_of(spark, data_dir, "append", "rollback")
     table.rollback_to(versions[batch])
     return table.read()
 
@@ -142,7 +160,7 @@ def rollback_to_timestamp(spark: SparkSession, data_dir: str, ts: _dt.datetime |
     if ts is None:
         batches = batch_list(spark, data_dir, APPEND_JOB)
         ts = batches[len(batches) // 2][1]
-    table, _ = build_append_versions(spark, data_dir)
+    table, _ = _copy_of(spark, data_dir, "append", "rollback-time")
     table.rollback_to_time(ts)
     return table.read()
 
@@ -153,7 +171,7 @@ def append_changes_between(spark: SparkSession, data_dir: str, low: int | None =
     batches = [b for b, _ in batch_list(spark, data_dir, APPEND_JOB)]
     low = batches[len(batches) // 4] if low is None else low
     high = batches[(3 * len(batches)) // 4] if high is None else high
-    table, versions = _shared_versions(spark, data_dir, "append")
+    table, versions = shared_versions(spark, data_dir, "append")
     rows = table.scan(versions[high], hidden=True).where(F.col("_tag") > low)
     return rows.select(F.col("_tag").alias("batch_id"), *TRADE_FIELDS)
 
@@ -178,7 +196,7 @@ def scan_committed_by_path(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compact_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the small files of a per-batch append table into a 'replace' version."""
-    table, _ = build_append_versions(spark, data_dir)
+    table, _ = _copy_of(spark, data_dir, "append", "compact-files")
     maintenance.compact_files(table)
     return table.read()
 
@@ -186,8 +204,8 @@ def compact_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def rollback_keyed(spark: SparkSession, data_dir: str, batch: int | None = None) -> DataFrame:
     """Compact the keyed table, then roll it back to the version of ``batch``."""
     batch = middle_batch(spark, data_dir, KEYED_JOB) if batch is None else batch
-    table, versions = build_keyed_versions(spark, data_dir)
-    keyed_ops.compact_keyed(table)
+    compacted, versions = _compacted_keyed(spark, data_dir)
+    table = compacted.clone(fresh_dir(spark, "rollback-keyed"))
     table.rollback_to(versions[batch])
     return table.read()
 
@@ -198,7 +216,7 @@ def keyed_changelog(spark: SparkSession, data_dir: str, low: int | None = None,
     batches = [b for b, _ in batch_list(spark, data_dir, KEYED_JOB)]
     low = batches[len(batches) // 4] if low is None else low
     high = batches[(3 * len(batches)) // 4] if high is None else high
-    table, versions = _shared_versions(spark, data_dir, "keyed")
+    table, versions = shared_versions(spark, data_dir, "keyed")
     return keyed_ops.changelog(table.read(versions[low]), table.read(versions[high]), ["trade_id"])
 
 
@@ -208,17 +226,16 @@ def upsert_rows(spark: SparkSession, data_dir: str, batch: int | None = None) ->
     if batch is None:
         pairs = [b for b in batches if b + 1 in set(batches)]
         batch = pairs[len(pairs) // 2]
-    table, _ = build_keyed_versions(spark, data_dir, high=batch)
+    table, versions = _copy_of(spark, data_dir, "keyed", "upsert")
+    table.rollback_to(versions[batch])
     nxt = batch_records(spark, data_dir, KEYED_JOB, low=batch + 1, high=batch + 1)
-    upsert_batch(table, nxt.withColumn("topic", F.lit(None).cast("string")), batch + 1)
+    upsert_batch(table, nxt.withColumn("topic", F.lit(None).cast("string")), batch + 1, job="upsert")
     return table.read()
 
 
 def compact_keyed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compact a per-batch keyed table: one stored row per trade_id, rows unchanged."""
-    table, _ = build_keyed_versions(spark, data_dir)
-    root = table.root
-    keyed_ops.compact_keyed(table, changelog_root=f"{root}/changelog")
+    table, _ = _compacted_keyed(spark, data_dir)
     return table.read()
 
 
