@@ -75,6 +75,19 @@ def with_decode_state(records: DataFrame, value: str = "value") -> DataFrame:
         .drop("_utf8", "_wrapped", "_single")
 
 
+def decodable(records: DataFrame, keep: list[str]) -> DataFrame:
+    """``keep`` columns and ``_obj`` of the records that decode; the others give no row.
+
+    The rows are dropped by a generator over a zero- or one-element array
+    rather than a filter: Catalyst would push a filter on ``_obj`` below the
+    projections and parse every message twice, the first time before any
+    repartitioning.
+    """
+    state = with_decode_state(records.select(*keep, "value"))
+    one = F.array(F.struct(*[F.col(c) for c in keep], F.col("_obj").alias("_obj")))
+    return state.select(F.inline(F.when(F.col("_obj").isNotNull(), one)))
+
+
 def _field(obj: Column, name: str) -> Column:
     return F.call_function("variant_get", obj, F.lit(f"$['{name}']"))
 
@@ -107,12 +120,13 @@ def decode_field(obj: Column, name: str) -> Column:
     return decode_value(_field(obj, name), name)
 
 
-def decode_value(v: Column, name: str) -> Column:
+def decode_value(v: Column, name: str, t: Column | None = None) -> Column:
     """A field's VARIANT value decoded by the rules of trade field ``name``.
 
-    ``name`` 'string' decodes any string field.
+    ``name`` 'string' decodes any string field.  ``t`` may carry the value's
+    type name (``schema_of_variant``) when it is already computed.
     """
-    t = _type_of(v)
+    t = _type_of(v) if t is None else t
     if name in ("trade_id", "symbol", "string"):
         return F.when(t == "STRING", _as(v, "string"))
     if name == "price":
@@ -152,9 +166,12 @@ def decode_trades(records: DataFrame, keep: list[str] | None = None,
     """
     keep = keep or []
     names = TRADE_FIELDS + list(extra_strings or [])
-    with_obj = with_decode_state(records.select(*keep, "value")).where(F.col("_obj").isNotNull())
+    with_obj = decodable(records, keep)
+    # Each stage is its own projection, so a field's value and its type
+    # name are computed once rather than in every branch that tests them.
     fields = with_obj.select(*keep, *[_field(F.col("_obj"), n).alias(f"_v_{n}") for n in names])
+    typed = fields.select("*", *[_type_of(F.col(f"_v_{n}")).alias(f"_t_{n}") for n in names])
     cols = [F.col(c) for c in keep]
-    cols += [decode_value(F.col(f"_v_{n}"), n).alias(n) for n in TRADE_FIELDS]
-    cols += [decode_value(F.col(f"_v_{n}"), "string").alias(n) for n in (extra_strings or [])]
-    return fields.select(*cols)
+    cols += [decode_value(F.col(f"_v_{n}"), n, F.col(f"_t_{n}")).alias(n) for n in TRADE_FIELDS]
+    cols += [decode_value(F.col(f"_v_{n}"), "string", F.col(f"_t_{n}")).alias(n) for n in (extra_strings or [])]
+    return typed.select(*cols)

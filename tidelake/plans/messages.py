@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidelake.functions.bucket import bucket_of
-from tidelake.functions.decode import (TRADE_FIELDS, decode_trades, iso_timestamp_millis, object_field,
+from tidelake.functions.decode import (TRADE_FIELDS, decodable, decode_trades, iso_timestamp_millis, object_field,
                                        value_state, with_decode_state)
 from tidelake.functions.encode import trade_json
 from tidelake.operators.ordering import global_index, running_max_before
@@ -28,7 +28,7 @@ def json_decode_tolerant(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_trade_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """trade_time text of each decodable record and its millisecond timestamp."""
-    objs = with_decode_state(records(spark, data_dir)).where(F.col("_obj").isNotNull())
+    objs = decodable(records(spark, data_dir), ["partition", "offset"])
     v = object_field(F.col("_obj"), "trade_time")
     texts = (objs.select("partition", "offset", v.alias("_v"))
              .where(F.call_function("schema_of_variant", F.col("_v")) == "STRING")
@@ -62,7 +62,7 @@ def rejected_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def decode_field_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per trade field: how many objects miss it, hold JSON null, hold a bad value or a good one."""
-    objs = with_decode_state(records(spark, data_dir)).where(F.col("_obj").isNotNull())
+    objs = decodable(records(spark, data_dir), [])
     vals = objs.select(*[object_field(F.col("_obj"), n).alias(f"_v_{n}") for n in TRADE_FIELDS])
     states = vals.select(*[value_state(F.col(f"_v_{n}"), n).alias(n) for n in TRADE_FIELDS])
     long = states.unpivot([], TRADE_FIELDS, "field", "state")

@@ -47,10 +47,15 @@ def create_keyed_table(spark: SparkSession, root: str) -> Table:
 def decoded_stream(log: DataFrame) -> DataFrame:
     """Decoded trades with their record coordinates and a 5-second event-time watermark.
 
+    Records are hash-distributed by (topic, partition, offset) first, so
+    decoding runs on every core even when the source delivers few input
+    partitions, and the per-batch dedup on that key needs no second shuffle.
     The watermark needs a TIMESTAMP column, so ``event_time`` is the
     zone-less ``trade_time`` read as UTC; NULL event times pass through.
     """
-    decoded = decode_trades(log, keep=["topic", "partition", "offset", "timestamp"])
+    n = int(log.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = log.repartition(n, *RECORD_KEY)
+    decoded = decode_trades(spread, keep=["topic", "partition", "offset", "timestamp"])
     return (decoded.withColumn("event_time", F.to_utc_timestamp(F.col("trade_time").cast("timestamp"), "UTC"))
             .withWatermark("event_time", WATERMARK_DELAY))
 
