@@ -9,13 +9,20 @@ runs as a vectorised pandas UDF over Arrow batches instead.
 
 from __future__ import annotations
 
+import sys
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
+# Worker-side code of this module travels with the task, so executors need
+# only numpy, pandas and pyarrow, not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # MurmurHash3 x86_32 constants (block multipliers, round constant, finalizer).
 _C1 = 0xCC9E2D51
 _C2 = 0x1B873593

@@ -9,14 +9,20 @@ Spark partition) carries each partition's prefix into the next.
 
 from __future__ import annotations
 
+import sys
+
 import pandas as pd
-from pyspark import TaskContext
+from pyspark import TaskContext, cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidelake.session import shared_dir
 
+# Worker-side code of this module travels with the task, so executors need
+# only numpy, pandas and pyarrow, not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def _laid_out(df: DataFrame, order: list[str], partitions: int | None) -> DataFrame:
     shared_dir(df.sparkSession)

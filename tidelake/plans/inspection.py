@@ -10,6 +10,7 @@ from pyspark.sql import Window
 
 from tidelake.operators import metadata as md
 from tidelake.operators.maintenance import retention_plan
+from tidelake.operators.ordering import global_index
 from tidelake.plans.common import read_raw
 
 TARGET_FILE_BYTES = 536870912
@@ -86,8 +87,10 @@ def files_as_of_snapshot(spark: SparkSession, data_dir: str, snapshot_id: int |
     """Live data files of any snapshot."""
     snaps, _, entries = _meta(spark, data_dir)
     if snapshot_id is None:
-        ordered = snaps.orderBy("table_name", "committed_at", "snapshot_id").select("snapshot_id").collect()
-        snapshot_id = ordered[len(ordered) // 2][0]
+        numbered = global_index(snaps.select("table_name", "committed_at", "snapshot_id"),
+                                ["table_name", "committed_at", "snapshot_id"])
+        middle = snaps.count() // 2
+        snapshot_id = numbered.where(F.col("ordinal") == middle).first()["snapshot_id"]
     start = spark.createDataFrame([(snapshot_id,)], "start_id long")
     live = md.live_files(entries, md.ancestor_pairs(snaps, start))
     return live.select("file_path", "spec_id", "partition", "record_count", "file_size_in_bytes")
