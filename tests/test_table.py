@@ -116,8 +116,8 @@ def test_uncommitted_write_is_invisible_and_replay_is_skipped(spark):
     assert [r.trade_id for r in Table(spark, root).read().collect()] == ["a"]
     stray = maintenance.unreferenced_writes(Table(spark, root))
     assert len(stray) == 1
-    assert maintenance.remove_writes(table, stray, dt.datetime(2000, 1, 1)) == []
-    assert len(maintenance.remove_writes(table, stray, dt.datetime(2100, 1, 1))) == 1
+    assert maintenance.removable_writes(table, stray, dt.datetime(2000, 1, 1)) == []
+    assert len(maintenance.removable_writes(table, stray, dt.datetime(2100, 1, 1))) == 1
 
 
 @pytest.mark.parametrize("spacing,kept", [(1, 20), (7, 9), (60, 5)])

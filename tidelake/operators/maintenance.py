@@ -1,7 +1,8 @@
 """Maintenance of versioned tables: compaction, expiry, retention, orphan files.
 
-Plans come back as DataFrames; files are deleted only when asked, only
-under the table's own data folder and only past an age guard.
+Expiry and clean-up produce plans (versions to hide, folders to delete);
+nothing here deletes files, and deletion lists only name folders under the
+table's own data folder that are past an age guard.
 """
 
 from __future__ import annotations
@@ -109,19 +110,24 @@ def unreferenced_writes(table: Table) -> list[tuple[int, str]]:
     return out
 
 
-def remove_writes(table: Table, writes: list[tuple[int, str]], older_than: _dt.datetime) -> list[str]:
-    """Delete write folders of this table last modified before ``older_than``."""
-    removed = []
+def removable_writes(table: Table, writes: list[tuple[int, str]], older_than: _dt.datetime) -> list[str]:
+    """Write folders of this table whose files are all older than ``older_than``.
+
+    This is the deletion list for unreferenced writes; the age guard spares
+    writes that may still be in flight.  Deleting is left to the operator,
+    since the folders were made by earlier runs.
+    """
+    out = []
+    guard = older_than.replace(tzinfo=_dt.timezone.utc).timestamp()
     for spec_id, write_id in writes:
         path = table.write_dir(spec_id, write_id)
         fs, p = _hadoop_path(table.spark, path)
         if not fs.exists(p):
             continue
         newest = max((st.getModificationTime() for st in _walk(fs, p)), default=0)
-        if newest / 1000.0 < older_than.replace(tzinfo=_dt.timezone.utc).timestamp():
-            fs.delete(p, True)
-            removed.append(path)
-    return removed
+        if newest / 1000.0 < guard:
+            out.append(path)
+    return out
 
 
 def _walk(fs, p):
