@@ -150,6 +150,25 @@ def ingest_fan_out(spark: SparkSession, data_dir: str) -> DataFrame:
     return a.unionByName(k)
 
 
+def daily_vwap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily price bars per symbol from the keyed table: trades, volume, VWAP, low and high.
+
+    The keyed table holds each trade once in its latest version, so producer
+    retries and superseded amendments do not weigh twice.  Rows need a
+    trade_time, a price and a volume; VWAP is sum(price * volume) / sum(volume),
+    NULL when the volume sums to 0.
+    """
+    rows = scan_keyed_table(spark, data_dir).where(
+        F.col("trade_time").isNotNull() & F.col("price").isNotNull() & F.col("volume").isNotNull())
+    bars = (rows.groupBy(F.to_date("trade_time").alias("day"), "symbol")
+            .agg(F.count(F.lit(1)).alias("trades"),
+                 F.sum(F.col("volume").cast("bigint")).alias("volume"),
+                 F.sum(F.col("price") * F.col("volume")).alias("_notional"),
+                 F.min("price").alias("low"), F.max("price").alias("high")))
+    vwap = F.when(F.col("volume") != 0, F.col("_notional") / F.col("volume"))
+    return bars.select("day", "symbol", "trades", "volume", vwap.alias("vwap"), "low", "high")
+
+
 # Reference SQL (DuckDB over the raw tables) for the jobs above.
 
 _BUSIEST_SYMBOL = """(SELECT symbol FROM trades WHERE symbol IS NOT NULL GROUP BY symbol
@@ -186,3 +205,8 @@ SELECT * FROM keyed WHERE trade_id = {_SAMPLE_KEY}
   AND symbol = (SELECT symbol FROM keyed WHERE trade_id = {_SAMPLE_KEY})"""
 INGEST_FAN_OUT_SQL = f"""WITH {_CTE}
 SELECT 'append' AS target, * FROM trades UNION ALL SELECT 'keyed' AS target, * FROM keyed"""
+DAILY_VWAP_SQL = f"""WITH {_CTE}
+SELECT CAST(trade_time AS DATE) AS day, symbol, count(*) AS trades, CAST(sum(volume) AS BIGINT) AS volume,
+  CASE WHEN sum(volume) <> 0 THEN sum(price * volume) / sum(volume) END AS vwap, min(price) AS low, max(price) AS high
+FROM keyed WHERE trade_time IS NOT NULL AND price IS NOT NULL AND volume IS NOT NULL
+GROUP BY 1, 2"""
