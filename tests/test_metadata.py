@@ -3,6 +3,8 @@ import random
 
 from tidelake.operators import metadata as md
 
+# Snapshot logs and manifest entries here are made up for the test.
+
 
 def _chain_forest(spark, n=60, seed=1):
     rnd = random.Random(seed)

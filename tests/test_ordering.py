@@ -4,6 +4,8 @@ from pyspark.sql import functions as F
 
 from tidelake.operators.ordering import global_index, running_max_before
 
+# Rows here are random, made up for the test.
+
 
 def test_global_index_is_dense_and_ordered(spark):
     rnd = random.Random(3)

@@ -12,6 +12,8 @@ from tidelake.operators.table import Table, VersionNotFound
 from tidelake.session import fresh_dir
 from tidelake.streaming.ingest import create_append_table, create_keyed_table
 
+# Trade rows, keys and times in these tests are made up for the test.
+
 
 def rows(spark, data, extra=""):
     return spark.createDataFrame(data, TRADE_DDL + extra)
