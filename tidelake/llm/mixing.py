@@ -74,9 +74,10 @@ def thresholds(sizes: DataFrame, budgets: DataFrame) -> DataFrame:
     found = budgets.withColumn("start", F.lit(0).cast("long"))
     for level in range(LEVELS):
         bits_left = BITS * (LEVELS - level)
-        inside = F.shiftright("position", bits_left) == F.shiftright("start", bits_left)
-        # Sums first, so that a source with a third of all rows meets its budget as 2 ** BITS rows at most.
-        keyed = sizes if level == 0 else sizes.join(found, "source_key").where(inside)
+        # The bucket is part of the join's key, so no task gets all rows of a large source.
+        divided = found.select("source_key", F.shiftright("start", bits_left).alias("prefix"))
+        keyed = (sizes if level == 0 else
+                 sizes.withColumn("prefix", F.shiftright("position", bits_left)).join(divided, ["source_key", "prefix"]))
         summed = keyed.groupBy("source_key", _bucket(level).alias("bucket")).agg(F.sum("size").alias("inside"))
         running = Window.partitionBy("source_key").orderBy("bucket")
         passed = F.col("upto") - (F.col("inside") / 2 if level == LEVELS - 1 else F.lit(0)) > F.col("budget")
@@ -87,7 +88,8 @@ def thresholds(sizes: DataFrame, budgets: DataFrame) -> DataFrame:
                  .select("source_key",
                          (F.col("budget") - F.coalesce("at.col2", F.lit(0))).alias("budget"),
                          (F.col("start") + F.coalesce("at.bucket", F.lit(1 << BITS))
-                          * (1 << (BITS * (LEVELS - 1 - level)))).alias("start")))
+                          * (1 << (BITS * (LEVELS - 1 - level)))).alias("start"))
+                 .checkpoint())  # one row per source; the next level reads it three times
     return found.select("source_key", F.col("start").alias("threshold"))
 
 
