@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidelake.session import shared_dir
+from tidelake.llm.tables import written
 
 #: A run of repeated lines is deleted from this many words on.
 MIN_WORDS = 10
@@ -27,8 +27,8 @@ WORD = r"[^\x20\x09-\x0D]+"
 
 def _ranked(keys: DataFrame, by: list[str]) -> DataFrame:
     """Adds ``rank``, which orders the distinct rows as ``by`` does."""
-    return (keys.repartitionByRange(*by).sortWithinPartitions(*by)
-            .withColumn("rank", F.monotonically_increasing_id()).checkpoint())
+    return written(keys.repartitionByRange(*by).sortWithinPartitions(*by)
+                   .withColumn("rank", F.monotonically_increasing_id()), "ranks")
 
 
 def _intervals(suffixes: DataFrame, by: list[str], *also: str) -> DataFrame:
@@ -36,7 +36,7 @@ def _intervals(suffixes: DataFrame, by: list[str], *also: str) -> DataFrame:
     # Aggregated before anything is sorted, so frequent lines don't meet in one task.
     repeated = (suffixes.groupBy(*by).agg(F.min(F.struct("doc_id", "at")).alias("first"), F.count("*").alias("n"))
                 .where("n > 1").drop("n"))
-    return suffixes.join(_ranked(repeated, by), by).select("doc_id", "at", "rank", "first", *also).checkpoint()
+    return written(suffixes.join(_ranked(repeated, by), by).select("doc_id", "at", "rank", "first", *also), "intervals")
 
 
 def repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
@@ -49,7 +49,6 @@ def repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     row without a doc_id is skipped, and rows with equal doc_id are expected
     to be equal and count once.
     """
-    shared_dir(docs.sparkSession)
     lines = (docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select("doc_id", F.posexplode(F.split("text", "\n")).alias("at", "line"))
              .withColumn("line", F.trim("line")).where("line <> ''"))
     lines = lines.select("doc_id", "at", F.xxhash64("line").alias("line"), F.xxhash64(F.lit(1), "line").alias("check"),

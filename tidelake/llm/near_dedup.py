@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidelake.llm.components import connected_components
-from tidelake.session import shared_dir
+from tidelake.llm.tables import written
 
 # Tasks carry this module's code, so executors need numpy and pandas only.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -155,7 +155,6 @@ def near_duplicates(docs: DataFrame, percent: int = SIMILARITY_PERCENT) -> DataF
     nothing and kept.  Rows that repeat a doc_id are expected to have equal
     texts.  Rows without a doc_id form no group.  Other columns are ignored.
     """
-    shared_dir(docs.sparkSession)
 
     @F.pandas_udf("n_shingles long, set_digest binary, registers binary")
     def sketched(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
@@ -168,18 +167,17 @@ def near_duplicates(docs: DataFrame, percent: int = SIMILARITY_PERCENT) -> DataF
             yield pd.DataFrame(rows, columns=["n_shingles", "set_digest", "registers"])
 
     docs = docs.select("doc_id", "text")
-    sketches = (docs.select("doc_id", sketched(F.coalesce("text", F.lit(""))).alias("s")).select("doc_id", "s.*")
-                .checkpoint())
-    classes = (sketches.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy("set_digest")
-               .agg(F.min(F.struct("doc_id", "registers")).alias("one"))
-               .select("set_digest", F.col("one.doc_id").alias("node"), "one.registers").checkpoint())
+    sketches = written(docs.select("doc_id", sketched(F.coalesce("text", F.lit(""))).alias("s")).select("doc_id", "s.*"), "sketches")
+    classes = written(sketches.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy("set_digest")
+                      .agg(F.min(F.struct("doc_id", "registers")).alias("one"))
+                      .select("set_digest", F.col("one.doc_id").alias("node"), "one.registers"), "classes")
 
     width = 2 * BAND
     keys = F.array(*[F.xxhash64(F.substring("registers", i * width + 1, width), F.lit(i)) for i in range(REGISTERS // BAND)])
     bands = classes.select("node", F.explode(keys).alias("band"))
     shared = bands.groupBy("band").agg(F.min("node").alias("a"), F.max("node").alias("b"), F.count("*").alias("n")).where("n > 1")
     stars = bands.join(shared.where("n > 2"), "band").select("a", F.col("node").alias("b"))
-    clusters = connected_components(shared.select("a", "b").union(stars)).checkpoint()
+    clusters = written(connected_components(shared.select("a", "b").union(stars)), "clusters")
 
     blocks = (clusters.groupBy("component").count()
               .select("component", F.ceil(F.col("count") / BLOCK).cast("int").alias("blocks")))
