@@ -78,11 +78,12 @@ def repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
 def without_repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """The documents with their repeated runs deleted from ``text``; every row and column stays."""
     runs = (repeated_runs(docs, min_words).groupBy("doc_id")
-            .agg(F.collect_list(F.struct("at", (F.col("at") + F.col("n_lines")).alias("end"))).alias("_runs")))
-    kept = F.filter(F.split("text", "\n"), lambda _, i: ~F.exists("_runs", lambda r: (r["at"] <= i) & (i < r["end"])))
-    cut = docs.join(runs, "doc_id", "left").withColumn(
-        "text", F.when(F.col("_runs").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")))
-    return cut.select(*docs.columns)
+            .agg(F.collect_list(F.struct("at", (F.col("at") + F.col("n_lines")).alias("end"))).alias("runs")))
+    kept = F.filter(F.split("row.text", "\n"), lambda _, i: ~F.exists("runs", lambda r: (r["at"] <= i) & (i < r["end"])))
+    # The row travels as one column, so its columns' names can't clash with those of the runs.
+    rows = docs.select("doc_id", F.struct(*docs.columns).alias("row")).join(runs, "doc_id", "left")
+    text = F.when(F.col("runs").isNull(), F.col("row.text")).otherwise(F.array_join(kept, "\n"))
+    return rows.select(*[text.alias(c) if c == "text" else F.col("row")[c].alias(c) for c in docs.columns])
 
 
 def repeated_line_runs(spark: SparkSession, data_dir: str) -> DataFrame:

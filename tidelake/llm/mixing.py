@@ -16,6 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidelake.llm.tables import written
 from tidelake.session import shared_dir
 
 #: Weights of the sources in code-point order, repeated as needed.
@@ -93,6 +94,35 @@ def thresholds(sizes: DataFrame, budgets: DataFrame) -> DataFrame:
     return found.select("source_key", F.col("start").alias("threshold"))
 
 
+def _source_key() -> Column:
+    """A key that tells a null source from an empty one."""
+    return F.coalesce(F.concat(F.lit("="), "source"), F.lit(""))
+
+
+def _position() -> Column:
+    return F.xxhash64("doc_id").bitwiseAND((1 << (LEVELS * BITS)) - 1)
+
+
+def _repeats(max_repeats: int) -> Column:
+    once_more = (F.col("position") < F.col("threshold")) & (F.col("copies") < max_repeats)
+    return (F.col("copies") + once_more.cast("int")).cast("int")
+
+
+def _measured(docs: DataFrame) -> DataFrame:
+    shared_dir(docs.sparkSession)
+    size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
+    return docs.select("doc_id", "source", _source_key().alias("source_key"), size.alias("size"),
+                       _position().alias("position")).checkpoint()
+
+
+def source_picks(sizes: DataFrame, weights: Sequence[float], max_repeats: int) -> DataFrame:
+    """One row per source: its size and target, whole ``copies`` of it, and the ``threshold`` for one more."""
+    targets = source_targets(sizes, weights, max_repeats).withColumn(
+        "copies", F.coalesce(F.floor(F.col("target") / F.nullif("source_size", F.lit(0))), F.lit(0))).checkpoint()
+    budgets = targets.select("source_key", (F.col("target") - F.col("copies") * F.col("source_size")).alias("budget"))
+    return targets.join(thresholds(sizes, budgets), "source_key")
+
+
 def mix_sources(docs: DataFrame, weights: Sequence[float] = WEIGHTS, max_repeats: int = MAX_REPEATS) -> DataFrame:
     """How often the mix takes each document: ``doc_id, size, source_size, target, repeats, taken``.
 
@@ -102,21 +132,20 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = WEIGHTS, max_repeats
     together.  A source without words has a target of 0 and gives nothing but
     empty documents' zero words.  Other columns are ignored.
     """
-    shared_dir(docs.sparkSession)
-    whole = (1 << (LEVELS * BITS)) - 1
-    sizes = docs.select("doc_id", "source", F.coalesce(F.concat(F.lit("="), "source"), F.lit("")).alias("source_key"),
-                        F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
-                        F.xxhash64("doc_id").bitwiseAND(whole).alias("position")).checkpoint()
-    targets = source_targets(sizes, weights, max_repeats).withColumn(
-        "copies", F.coalesce(F.floor(F.col("target") / F.nullif("source_size", F.lit(0))), F.lit(0))).checkpoint()
-    budgets = targets.select("source_key", (F.col("target") - F.col("copies") * F.col("source_size")).alias("budget"))
-    picked = targets.join(thresholds(sizes, budgets), "source_key")
-    once_more = (F.col("position") < F.col("threshold")) & (F.col("copies") < max_repeats)
-    return (sizes.join(picked, "source_key")
-            .withColumn("repeats", (F.col("copies") + once_more.cast("int")).cast("int"))
+    sizes = _measured(docs)
+    return (sizes.join(source_picks(sizes, weights, max_repeats), "source_key").withColumn("repeats", _repeats(max_repeats))
             .select("doc_id", "size", "source_size", "target", "repeats", (F.col("size") * F.col("repeats")).alias("taken")))
 
 
+def mixed_documents(docs: DataFrame, weights: Sequence[float] = WEIGHTS, max_repeats: int = MAX_REPEATS) -> DataFrame:
+    """The documents themselves, each as often as ``mix_sources`` takes it, with all their columns."""
+    # Written first: Spark then knows the size of this table of one row per source, and needn't move any text.
+    picks = written(source_picks(_measured(docs), weights, max_repeats).select("source_key", "copies", "threshold"), "mix")
+    rows = docs.select(F.struct(*docs.columns).alias("row"), _source_key().alias("source_key"), _position().alias("position"))
+    return (rows.join(picks, "source_key").select(F.explode(F.array_repeat("row", _repeats(max_repeats))).alias("row"))
+            .select("row.*"))
+
+
 def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mix of all documents by source, with weights 5, 2, 1 and at most three repeats."""
     return mix_sources(spark.read.parquet(f"{data_dir}/documents.parquet")).select(

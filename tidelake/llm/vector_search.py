@@ -166,8 +166,8 @@ def nearest_vectors(vectors: DataFrame, queries: Column, k: int = NEIGHBOURS) ->
             found.append(pd.DataFrame({"asked": ids[i + row], "node": nodes[met[row, column]], "near": exact[row, column]}))
         return pd.concat(found)
 
-    keys = blocks.select("shard", "block").distinct()
-    met = (blocks.groupBy("shard", "block").cogroup(graphs.join(keys, "shard").groupBy("shard", "block"))
+    wanted_by = blocks.select("shard", "block").distinct().toDF("shard", "for_block")
+    met = (blocks.groupBy("shard", "block").cogroup(graphs.join(wanted_by, "shard").groupBy("shard", "for_block"))
            .applyInPandas(search, "asked long, node long, near double"))
     best = Window.partitionBy("asked").orderBy(F.desc("near"), "node")
     met = met.withColumn("place", F.row_number().over(best)).where(F.col("place") <= k + 1)
