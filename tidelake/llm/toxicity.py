@@ -1,20 +1,19 @@
 """Toxicity scores by a bidirectional gated recurrent network with attention pooling.
 
 Each word enters the network with evidence from two views learned on labelled
-texts: the word itself, and its character trigrams, which also speak for
-misspelt or unseen words.  The network reads windows of WINDOW words in both
+texts: the word itself, and runs of its characters, which also speak for
+misspelt, inflected or unseen words.  The network reads windows of WINDOW words in both
 directions, attention weighs its states, and a text's score is that of its
 worst window.  Windows overlap and cover the whole text.
 
-Training runs in numpy on a bounded sample of labelled rows; the model of a
-few thousand numbers is then sent to all tasks.
+Training runs in numpy on a bounded sample of labelled rows; the model, whose
+size has a fixed bound, is then sent to all tasks.
 """
 
 from __future__ import annotations
 
 import re
 import sys
-from collections import Counter
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -29,47 +28,60 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 #: Labelled rows of each class that the model learns from, at most.
 SAMPLE_ROWS = 2000
-WINDOW, STRIDE = 32, 24
+WINDOW, STRIDE = 96, 72
 HIDDEN, FEATURES = 8, 4
-#: Texts, and share of the sample, that must hold a word or trigram before it counts as evidence.
-LEAST_TEXTS, LEAST_SHARE = 4, 0.01
-TRIGRAM_BUCKETS = 1 << 16
+#: Texts, and share of the sample, that must hold a word or run of characters before it counts as evidence.
+LEAST_TEXTS, LEAST_SHARE = 4, 0.003
+#: Lengths of the character runs that count as evidence; they fall into so many buckets.
+GRAMS, GRAM_BUCKETS = (3, 5, 8), 1 << 19
+PAD = "\0" * (max(GRAMS) - 1)
 REMEMBERED, CHARS_AT_A_TIME, ROWS_AT_A_TIME = 300_000, 1_500_000, 4096
 words_of = re.compile(r"\w+").findall
 
 
 class Model(NamedTuple):
     words: dict[str, float]  # log odds of a toxic text where the word occurs
-    trigrams: np.ndarray  # the same by bucket of three characters
+    grams: np.ndarray  # the same by bucket of character runs
     weights: dict[str, np.ndarray]
 
 
-def log_odds(texts: list[set], toxic: np.ndarray) -> dict:
-    """Smoothed log odds of the positive class for every frequent enough item."""
-    positive, all_texts = Counter(), Counter()
-    for items, label in zip(texts, toxic):
-        all_texts.update(items)
-        if label:
-            positive.update(items)
-    least = max(LEAST_TEXTS, LEAST_SHARE * len(toxic))
-    balance = np.log((len(toxic) - toxic.sum() + 1) / (toxic.sum() + 1))
-    return {w: float(np.clip(np.log((positive[w] + .5) / (n - positive[w] + .5)) + balance, -4, 4))
-            for w, n in all_texts.items() if n >= least}
+def log_odds(counts: np.ndarray, texts: np.ndarray, n_texts: int) -> np.ndarray:
+    """How much likelier items are in toxic texts than in clean ones, as a logarithm.
+
+    ``counts`` has occurrences in clean and in toxic texts, its last column
+    being the total; ``texts`` says how many texts hold the item.  Values are
+    drawn towards 0 by two standard errors, so chance finds count for nothing,
+    and are 0 for items in too few texts.
+    """
+    clean, toxic = counts + 0.5
+    odds = np.log(toxic / clean) - np.log(toxic[-1] / clean[-1])
+    sure = np.maximum(np.abs(odds) - 2 * np.sqrt(1 / toxic + 1 / clean), 0)
+    return np.where(texts >= max(LEAST_TEXTS, LEAST_SHARE * n_texts), np.sign(odds) * np.minimum(sure, 4), 0).astype(np.float32)
 
 
-def trigram_buckets(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Buckets of the trigrams that start at each character, and the words' lengths; two more end each word."""
-    points = np.frombuffer("".join([f"{w}\0\0" for w in words] + ["\0\0"]).encode("utf-32-le", "surrogatepass"), np.uint32)
-    mixed = points[:-2] * np.uint32(0x9E3779B1) ^ points[1:-1] * np.uint32(0x85EBCA77) ^ points[2:] * np.uint32(0xC2B2AE3D)
-    return (mixed * np.uint32(0x27D4EB2F)) >> np.uint32(16), np.fromiter(map(len, words), np.int64, len(words))
+def gram_buckets(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Buckets of the character runs that start at each character, by (length, character), and the words' lengths.
+
+    A mark in front of each word counts as a character, and PAD more end it, so runs tell where a word begins and ends.
+    """
+    marked = [f"\1{w}{PAD}" for w in words]
+    points = np.frombuffer("".join([*marked, PAD]).encode("utf-32-le", "surrogatepass"), np.uint32)
+    n = len(points) - len(PAD)
+    mixed, out = np.zeros(n, np.uint32), []
+    for i in range(max(GRAMS)):
+        mixed = (mixed ^ points[i:n + i]) * np.uint32(0x9E3779B1)
+        mixed ^= mixed >> np.uint32(15)
+        if i + 1 in GRAMS:
+            out.append(mixed & np.uint32(GRAM_BUCKETS - 1))
+    return np.stack(out), np.fromiter(map(len, marked), np.int64, len(words)) - len(PAD)
 
 
 def word_features(words: list[str], model: Model) -> np.ndarray:
-    """Per word: its own evidence, whether it has any, and the mean and largest of its trigrams'."""
-    buckets, lengths = trigram_buckets(words)
-    starts = np.cumsum(lengths + 2) - lengths - 2
-    evidence = model.trigrams[buckets]
-    evidence[np.r_[starts + lengths, starts + lengths + 1]] = 0
+    """Per word: its own evidence, whether it has any, and the mean and largest of its character runs'."""
+    buckets, lengths = gram_buckets(words)
+    starts = np.cumsum(lengths + len(PAD)) - lengths - len(PAD)
+    evidence = model.grams[buckets].max(0)
+    evidence[np.arange(len(PAD)) + (starts + lengths)[:, None]] = 0
     own = np.fromiter((model.words.get(w, np.nan) for w in words), np.float32, len(words))
     return np.stack([np.nan_to_num(own), ~np.isnan(own), np.add.reduceat(evidence, starts) / lengths,
                      np.maximum.reduceat(evidence, starts)], 1).astype(np.float32) / 4
@@ -169,19 +181,27 @@ def train(texts: list[str], toxic: np.ndarray, steps: int = 200, batch: int = 12
     clean text with its worst one and two others.
     """
     cut = [words_of(t.lower()) for t in texts]
-    by_word = [set(c) for c in cut]
-    by_trigram = log_odds([set(trigram_buckets(list(s))[0].tolist()) for s in by_word], toxic)
-    trigrams = np.zeros(TRIGRAM_BUCKETS, np.float32)
-    trigrams[list(by_trigram)] = list(by_trigram.values())
-    model = Model(log_odds(by_word, toxic), trigrams, initial_weights())
-    known = {w: i for i, w in enumerate(sorted(set().union(*by_word)), 1)}
+    known = {w: i for i, w in enumerate(sorted({w for c in cut for w in c}), 1)}
+    of_words, of_grams = np.zeros((2, len(known) + 2), np.int64), np.zeros((2, GRAM_BUCKETS + 1), np.int64)
+    with_word, with_gram = np.zeros(len(known) + 2, np.int64), np.zeros(GRAM_BUCKETS + 1, np.int64)
+    for words, label in zip(map(set, cut), toxic.tolist()):
+        ids = [known[w] for w in words]
+        grams, times = np.unique(gram_buckets(list(words))[0], return_counts=True)
+        for counts, texts, items, n in ((of_words, with_word, ids, 1), (of_grams, with_gram, grams, times)):
+            counts[label, items] += n
+            counts[label, -1] += len(words)
+            texts[items] += 1
+    by_word = log_odds(of_words, with_word, len(cut))
+    model = Model({w: float(by_word[i]) for w, i in known.items() if by_word[i]},
+                  log_odds(of_grams, with_gram, len(cut))[:-1], initial_weights())
     text, at, mask = windows(np.array([len(c) for c in cut], np.int64))
     if not len(text):
         return model
     features = np.concatenate([np.zeros((1, FEATURES), np.float32), word_features(list(known), model)])
     ids = np.array([known[w] for c in cut for w in c], np.int64)
     rows = np.where(mask, ids[at], 0)
-    evidence = np.maximum(features[rows, 0], 0).sum(0)
+    # Squared, so that a few telling words outweigh many slight hints.
+    evidence = (features[rows][:, :, [0, 3]].max(2).clip(0) ** 2).sum(0)
     order = np.lexsort((-evidence, text))
     place = np.arange(len(order)) - np.searchsorted(text[order], text[order])
     labels = toxic[text[order]].astype(np.float32)
