@@ -34,8 +34,11 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def cut_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """All documents, without the runs of lines that occur earlier; ``n_chars`` follows the text."""
-    cut = line_dedup.without_repeated_runs(docs)
+    """The documents without the runs of lines that occur earlier; ``n_chars`` follows the text.
+
+    A document that held nothing else is a copy and goes.
+    """
+    cut = line_dedup.without_repeated_runs(docs, keep_emptied=False)
     if "n_chars" not in docs.columns:
         return cut
     n_chars = F.when(F.col("n_chars").isNotNull(), F.char_length("text")).cast(docs.schema["n_chars"].dataType)

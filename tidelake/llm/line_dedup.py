@@ -75,14 +75,20 @@ def repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
                     F.col("start.first.at").alias("first_at")))
 
 
-def without_repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """The documents with their repeated runs deleted from ``text``; every row and column stays."""
+def without_repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS, keep_emptied: bool = True) -> DataFrame:
+    """The documents with their repeated runs deleted from ``text``; all columns stay.
+
+    Every row stays too, unless ``keep_emptied`` is false: then those go whose
+    text consisted of repeated runs only.
+    """
     runs = (repeated_runs(docs, min_words).groupBy("doc_id")
             .agg(F.collect_list(F.struct("at", (F.col("at") + F.col("n_lines")).alias("end"))).alias("runs")))
     kept = F.filter(F.split("row.text", "\n"), lambda _, i: ~F.exists("runs", lambda r: (r["at"] <= i) & (i < r["end"])))
     # The row travels as one column, so its columns' names can't clash with those of the runs.
     rows = docs.select("doc_id", F.struct(*docs.columns).alias("row")).join(runs, "doc_id", "left")
     text = F.when(F.col("runs").isNull(), F.col("row.text")).otherwise(F.array_join(kept, "\n"))
+    if not keep_emptied:
+        rows = rows.where(F.col("runs").isNull() | F.array_join(kept, "").rlike(r"\S"))
     return rows.select(*[text.alias(c) if c == "text" else F.col("row")[c].alias(c) for c in docs.columns])
 
 
