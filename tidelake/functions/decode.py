@@ -29,9 +29,9 @@ TRADE_TYPES = {
 }
 TRADE_DDL = ", ".join(f"{name} {TRADE_TYPES[name]}" for name in TRADE_FIELDS)
 
-_DECIMAL_TEXT = r"^-?[0-9]+(\.[0-9]+)?$"
-_INTEGER_TEXT = r"^-?[0-9]+$"
-_ISO_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?$"
+_DECIMAL_TEXT = r"^-?[0-9]+(\.[0-9]+)?\z"
+_INTEGER_TEXT = r"^-?[0-9]+\z"
+_ISO_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?\z"
 
 
 def value_text(value: Column) -> Column:
@@ -135,7 +135,10 @@ def decode_value(v: Column, name: str, t: Column | None = None) -> Column:
                 .when((t == "STRING") & text.rlike(_DECIMAL_TEXT), text.try_cast("double")))
     if name == "volume":
         as_double = _as(v, "double")
-        whole = (as_double == F.floor(as_double)) & as_double.between(-2147483648, 2147483647)
+        # A double can't tell 10.00000000000000001 from 10; a decimal can, where the value fits.
+        exact = _as(v, "decimal(38,27)")
+        is_whole = (as_double == F.floor(as_double)) & F.coalesce(exact == F.floor(exact), F.lit(True))
+        whole = is_whole & as_double.between(-2147483648, 2147483647)
         text = _as(v, "string")
         return (F.when(_is_number(t) & whole, as_double.cast("int"))
                 .when((t == "STRING") & text.rlike(_INTEGER_TEXT), text.try_cast("int")))

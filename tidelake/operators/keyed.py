@@ -34,11 +34,14 @@ def compact_keyed(table: Table, changelog_root: str | None = None) -> tuple[int,
 
     Superseded versions are physically discarded from the new files, so
     later reads need no collapsing and partition filters prune again.  The
-    compaction's changelog (against the previous compaction, or the empty
-    table) is returned and, with ``changelog_root``, written there.
+    compaction's changelog is returned (against the previous compaction that
+    the current version descends from, or the empty table if none is left,
+    as after its expiry) and, with ``changelog_root``, written there.
     """
-    previous = [c for c in table.commits() if c["operation"] == "compact"]
-    before = (table.read(previous[-1]["commit_id"]) if previous
+    readable, at = {v["commit_id"]: v for v in table.versions()}, table.head()
+    while at is not None and at["operation"] != "compact":
+        at = readable.get(at["parent_id"])
+    before = (table.read(at["commit_id"]) if at is not None
               else table._empty(table.layout(), False))
     current = table.read_with_order()
     removed = [(s, w) for s, w, _ in table.live_writes()]

@@ -11,6 +11,7 @@ import os
 import threading
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidelake.operators.table import Table, path_exists
 from tidelake.session import fresh_dir, shared_dir
@@ -41,16 +42,15 @@ def records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def log_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stream_log_files(spark, data_dir.rstrip("/"), glob=f"{LOG_TABLE}.parquet")
+    # Braces make it a pattern that names one entry, which may be a file or a folder of files.
+    return stream_log_files(spark, f"{data_dir.rstrip('/')}/{{{LOG_TABLE}.parquet}}")
 
 
-def _fingerprint(spark: SparkSession, data_dir: str) -> tuple:
-    path = raw_path(data_dir, LOG_TABLE)
-    try:
-        st = os.stat(path)
-        stamp = (st.st_size, st.st_mtime_ns)
-    except OSError:
-        stamp = ()
+def _fingerprint(spark: SparkSession, data_dir: str, *more_tables: str) -> tuple:
+    """Changes when a file of the log (or of further tables) is added, removed or replaced, wherever it is stored."""
+    files = spark.read.format("binaryFile").load([raw_path(data_dir, t) for t in (LOG_TABLE, *more_tables)])
+    stamp = tuple(files.agg(F.count("*"), F.sum("length"), F.max("modificationTime"),
+                            F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first())
     return (os.path.abspath(data_dir) if "://" not in data_dir else data_dir, shared_dir(spark), stamp)
 
 

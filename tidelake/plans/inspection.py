@@ -14,8 +14,8 @@ from tidelake.operators.ordering import global_index
 from tidelake.plans.common import read_raw
 
 TARGET_FILE_BYTES = 536870912
-EXPIRE_BEFORE = _dt.datetime(2026, 3, 21, 0, 0, 0)
-ORPHAN_NOW = _dt.datetime(2026, 3, 28, 0, 0, 0)
+EXPIRE_BEFORE = _dt.datetime(2026, 3, 21, tzinfo=_dt.timezone.utc)
+ORPHAN_NOW = _dt.datetime(2026, 3, 28, tzinfo=_dt.timezone.utc)
 ORPHAN_MIN_AGE = _dt.timedelta(days=3)
 KEYED_TABLE_SUFFIX = ".trade_book"
 

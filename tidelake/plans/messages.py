@@ -140,9 +140,9 @@ def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     return (seen.withColumn("watermark", wm)
             .where(F.col("trade_time") < F.col("watermark"))
             .select("partition", "offset", "trade_id", "symbol", "trade_time", "watermark",
-                    ((F.unix_micros(F.col("watermark").cast("timestamp")) -
-                      F.unix_micros(F.col("trade_time").cast("timestamp"))) / 1000).cast("bigint")
-                    .alias("lateness_ms")))
+                    # Both are zone-less, so no clock change of the session's zone comes between them.
+                    ((F.col("watermark") - F.col("trade_time")).cast("interval second").cast("decimal(18,6)") * 1000)
+                    .cast("bigint").alias("lateness_ms")))
 
 
 def latest_per_key(spark: SparkSession, data_dir: str) -> DataFrame:

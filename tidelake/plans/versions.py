@@ -93,7 +93,7 @@ def build_keyed_versions(spark: SparkSession, data_dir: str, high: int | None =
 def shared_versions(spark: SparkSession, data_dir: str, kind: str) -> tuple[Table, dict[int, int]]:
     """The per-batch versioned table of a job (built once per data folder and session, then shared)."""
     from tidelake.plans.common import _fingerprint
-    key = _fingerprint(spark, data_dir) + (kind,)
+    key = _fingerprint(spark, data_dir, "batch_offsets") + (kind,)
     if key not in _shared:
         build = build_append_versions if kind == "append" else build_keyed_versions
         _shared[key] = build(spark, data_dir)
@@ -109,7 +109,7 @@ def _copy_of(spark: SparkSession, data_dir: str, kind: str, label: str) -> tuple
 def _compacted_keyed(spark: SparkSession, data_dir: str) -> tuple[Table, dict[int, int]]:
     """The shared keyed table after one full compaction (built once, then only read or cloned)."""
     from tidelake.plans.common import _fingerprint
-    key = _fingerprint(spark, data_dir) + ("keyed-compacted",)
+    key = _fingerprint(spark, data_dir, "batch_offsets") + ("keyed-compacted",)
     if key not in _shared:
         table, versions = _copy_of(spark, data_dir, "keyed", "keyed-compacted")
         keyed_ops.compact_keyed(table, changelog_root=f"{table.root}/changelog")

@@ -20,8 +20,7 @@ def read_table_files(table: Table, column: str, value) -> DataFrame:
     layout = table.layout()
     src = layout.field_by_name(column)
     frames = []
-    for lay in table.layouts():
-        spec_id = lay.spec_id
+    for spec_id in dict.fromkeys(lay.spec_id for lay in table.layouts()):
         spec = table.spec(spec_id)
         part = next((p for p in spec if p.source_id == src["id"] and p.transform == "identity"), None)
         if part is None:
