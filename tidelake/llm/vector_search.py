@@ -145,8 +145,8 @@ def nearest_vectors(vectors: DataFrame, queries: Column, k: int = NEIGHBOURS) ->
 
     # Equal queries search once.  A block of queries meets each shard of its vectors' length.
     n_blocks = -(-asked.count() // QUERY_ROWS) or 1
-    blocks = (asked.groupBy("embedding").agg(F.min("vec_id").alias("asked"))
-              .withColumn("block", F.pmod(F.xxhash64("asked"), F.lit(n_blocks)))
+    different = asked.groupBy("embedding").agg(F.min("vec_id").alias("asked"))
+    blocks = (different.withColumn("block", F.pmod(F.xxhash64("asked"), F.lit(n_blocks)))
               .withColumn("shard", F.explode(F.transform(F.sequence(F.lit(0), F.lit(n_shards - 1)),
                                                          lambda i: F.concat_ws(":", F.size("embedding"), i)))))
 
@@ -171,15 +171,17 @@ def nearest_vectors(vectors: DataFrame, queries: Column, k: int = NEIGHBOURS) ->
            .applyInPandas(search, "asked long, node long, near double"))
     best = Window.partitionBy("asked").orderBy(F.desc("near"), "node")
     met = met.withColumn("place", F.row_number().over(best)).where(F.col("place") <= k + 1)
-    answers = (met.join(nodes.select("node", "members", F.col("embedding").alias("other")), "node")
-               .select("asked", "other", F.explode("members").alias("vec_id")))
-    same = asked.join(blocks.select("embedding", "asked").distinct(), "embedding").select(
-        F.col("vec_id").alias("query_id"), "embedding", "asked")
     product = F.aggregate(F.zip_with("embedding", "other", lambda a, b: a.cast("double") * b.cast("double")),
                           F.lit(0.0), lambda total, x: total + x)
+    nearest = Window.partitionBy("asked").orderBy(F.desc("score"), "vec_id")
+    # One more than asked for, since a query isn't its own neighbour; only these are repeated for equal queries.
+    answers = (met.join(nodes.select("node", "members", F.col("embedding").alias("other")), "node").join(different, "asked")
+               .select("asked", product.alias("score"), F.explode("members").alias("vec_id"))
+               .withColumn("place", F.row_number().over(nearest)).where(F.col("place") <= k + 1).drop("place"))
+    same = asked.join(different, "embedding").select(F.col("vec_id").alias("query_id"), "asked")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return (same.join(answers, "asked").where("query_id <> vec_id").withColumn("score", product)
-            .withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score"))
+    return (same.join(answers, "asked").where("query_id <> vec_id").withColumn("rank", rank)
+            .where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score"))
 
 
 def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
