@@ -13,10 +13,10 @@ from tidelake.streaming.ingest import (append_batch, create_append_table, create
                                        start_keyed_ingest)
 
 
-def _segments(spark, small_dir, folder, parts=4):
-    """Split the raw log into offset-ordered segment files, like a topic's log segments."""
+def _segments(spark, small_dir, folder, parts=4, records=None):
+    """Split the raw log (or its first ``records``) into offset-ordered segment files, like a topic's log segments."""
     log = pq.read_table(os.path.join(small_dir, "trade_log.parquet")).sort_by([("partition", "ascending"),
-                                                                               ("offset", "ascending")])
+                                                                               ("offset", "ascending")]).slice(0, records)
     os.makedirs(folder, exist_ok=True)
     step = (log.num_rows + parts - 1) // parts
     names = []
@@ -27,8 +27,8 @@ def _segments(spark, small_dir, folder, parts=4):
     return names
 
 
-def _expected(spark, small_dir):
-    return Counter(decode_trades(distinct_records(read_log(spark, os.path.join(small_dir, "trade_log.parquet"))))
+def _expected(spark, log):
+    return Counter(decode_trades(distinct_records(read_log(spark, log)))
                    .select(*TRADE_FIELDS).collect())
 
 
@@ -51,7 +51,7 @@ def test_restart_resumes_without_loss_or_duplicates(spark, small_dir, tmp_path):
     run_until_caught_up(q)
     reopened = Table(spark, table.root)
     assert first == 2 and len(reopened.versions()) == 4
-    assert Counter(reopened.read().collect()) == _expected(spark, small_dir)
+    assert Counter(reopened.read().collect()) == _expected(spark, os.path.join(small_dir, "trade_log.parquet"))
 
 
 def test_replayed_batch_commits_once(spark, small_dir):
@@ -61,7 +61,25 @@ def test_replayed_batch_commits_once(spark, small_dir):
     assert append_batch(table, batch, 7) is not None
     assert append_batch(table, batch, 7) is None
     assert len(table.versions()) == 1
-    assert Counter(table.read().collect()) == _expected(spark, small_dir)
+    assert Counter(table.read().collect()) == _expected(spark, os.path.join(small_dir, "trade_log.parquet"))
+
+
+def test_new_checkpoint_and_copies_across_batches_add_each_record_once(spark, small_dir, tmp_path):
+    segments = _segments(spark, small_dir, str(tmp_path / "all"), parts=2, records=60)
+    live = tmp_path / "live"
+    live.mkdir()
+    append, keyed = create_append_table(spark, fresh_dir(spark, "again")), create_keyed_table(spark, fresh_dir(spark, "again-k"))
+    # The first segment comes twice under two names, so its records are copied across batches;
+    # the second run has a new checkpoint and reads everything again, with one new segment.
+    for names in (["0", "0-copy"], ["1"]):
+        for name in names:
+            os.link(segments[int(name[0])], live / f"{name}.parquet")
+        for start, table in ((start_append_ingest, append), (start_keyed_ingest, keyed)):
+            run_until_caught_up(start(stream_log_files(spark, str(live), max_files_per_trigger=1), table,
+                                      fresh_dir(spark, "again-ckpt"), {"availableNow": True}))
+    expected = _expected(spark, str(tmp_path / "all"))
+    assert Counter(Table(spark, append.root).read().collect()) == expected
+    assert {r.trade_id for r in Table(spark, keyed.root).read().collect()} == {r.trade_id for r in expected} - {None}
 
 
 def test_keyed_stream_equals_latest_per_key(spark, small_dir, tmp_path):
@@ -84,7 +102,7 @@ def test_fan_out_jobs_are_independent(spark, small_dir, tmp_path):
                                   fresh_dir(spark, "fc"), {"availableNow": True})
     for job in jobs:
         run_until_caught_up(job)
-    assert Counter(Table(spark, append.root).read().collect()) == _expected(spark, small_dir)
+    assert Counter(Table(spark, append.root).read().collect()) == _expected(spark, os.path.join(small_dir, "trade_log.parquet"))
     keyed_rows_now = Table(spark, keyed.root).read()
     assert keyed_rows_now.count() == keyed_rows_now.select("trade_id").distinct().count()
     assert keyed_rows_now.where(F.col("trade_id").isNull()).count() == 0

@@ -196,7 +196,7 @@ class Table:
         ``partition_by`` lists column names (identity) or ``(column, n)``
         pairs (bucket of n).  ``key`` makes a keyed table whose rows carry
         the hidden ``order`` columns (name, SQL type); the greatest ordering
-        per key is the current row.
+        per key is the current row.  Without a key they are stored only.
         """
         if cls.exists(spark, root):
             if not exist_ok:
@@ -348,7 +348,9 @@ class Table:
                 continue
             cols.append(F.col(f["name"]).cast(f["type"]).alias(f"f{f['id']}"))
         for i, o in enumerate(layout.order):
-            cols.append(F.col(o["name"]).cast(o["type"]).alias(f"_o{i + 1}"))
+            # Only keyed tables need a value: rows written to others without one have none.
+            c = F.col(o["name"]) if layout.key or o["name"] in df.columns else F.lit(None)
+            cols.append(c.cast(o["type"]).alias(f"_o{i + 1}"))
         if tag_col is not None:
             cols.append(tag_col.cast("bigint").alias("_tag"))
         part_names = []

@@ -3,12 +3,14 @@
 Both jobs read the log from its earliest offsets, decode each message
 tolerantly, declare ``trade_time`` as event time with 5 seconds of allowed
 disorder, and hand every micro-batch to ``foreachBatch``.  A batch becomes one
-commit tagged with (job name, batch id); a batch that Spark replays after a
-restart finds its tag already committed and is skipped, so the checkpoint plus
-the tag give exactly-once tables.  Nothing consumes the watermark, so late
-rows are kept.
-
-* The append table keeps every distinct record, partitioned by symbol.
+commit tagged with (job name and checkpoint, batch id); a batch that Spark
+replays after a restart finds its tag already committed and is skipped.
+Records that come again in another batch, or from a new checkpoint that reads
+the log from its start, are recognised by topic, partition and offset.
+Nothing consumes the watermark, so late rows are kept.
+
+* The append table keeps every distinct record, partitioned by symbol, with
+  its place in the log in hidden columns.
 * The keyed table keeps the latest version of each trade_id (greatest broker
   timestamp, then partition, then offset), partitioned by symbol and 8 hash
   buckets of trade_id.  Each batch is appended with its ordering columns and
@@ -31,11 +33,13 @@ WATERMARK_DELAY = "5 seconds"
 DEFAULT_TRIGGER = {"processingTime": "30 seconds"}
 KEYED_ORDER = [("seq_timestamp", "timestamp"), ("seq_partition", "int"), ("seq_offset", "bigint")]
 KEYED_BUCKETS = 8
+#: Hidden columns of the append table: a record's place in the log.
+RECORD_PLACE = [("seq_topic", "string"), ("seq_partition", "int"), ("seq_offset", "bigint")]
 
 
 def create_append_table(spark: SparkSession, root: str) -> Table:
     """The append table, partitioned by symbol; an existing one is kept."""
-    return Table.create(spark, root, TRADE_DDL, partition_by=["symbol"])
+    return Table.create(spark, root, TRADE_DDL, partition_by=["symbol"], order=RECORD_PLACE)
 
 
 def create_keyed_table(spark: SparkSession, root: str) -> Table:
@@ -60,10 +64,35 @@ def decoded_stream(log: DataFrame) -> DataFrame:
             .withWatermark("event_time", WATERMARK_DELAY))
 
 
+def _job_run(job: str, batch: DataFrame) -> str:
+    """The job's name with its checkpoint's query id, since every new checkpoint counts batches from 0."""
+    return f"{job}/{batch.sparkSession.sparkContext.getLocalProperty('sql.streaming.queryId')}"
+
+
+def _without_committed(table: Table, rows: DataFrame) -> DataFrame:
+    """The records that the table's current version doesn't hold yet."""
+    first, last = rows.agg(F.min("offset"), F.max("offset")).first()
+    # Files hold one batch each, so the range of offsets skips those of most other batches.
+    held = (table.scan(hidden=True).where(F.col("_o3").between(first, last))
+            .select(*[F.col(f"_o{i}").alias(name) for i, name in enumerate(RECORD_KEY, 1)]))
+    return rows.join(held, RECORD_KEY, "left_anti")
+
+
 def append_batch(table: Table, batch: DataFrame, batch_id: int, job: str = APPEND_JOB) -> int | None:
-    """Commit one micro-batch of decoded records to the append table."""
-    rows = batch.dropDuplicates(RECORD_KEY).select(*TRADE_FIELDS)
-    return table.append(rows, source=job, source_batch=batch_id)
+    """Commit one micro-batch of decoded records to the append table, each record once."""
+    if table.has_committed(job, batch_id):
+        return None
+    records = batch.dropDuplicates(RECORD_KEY)
+    again = table.head() is not None and bool(table.layout().order)
+    if again:
+        records = records.persist()  # read for its range of offsets, then for its rows
+    rows = (_without_committed(table, records) if again else records).select(
+        *TRADE_FIELDS, *[F.col(c).alias(name) for c, (name, _) in zip(RECORD_KEY, RECORD_PLACE)])
+    try:
+        return table.append(rows, source=job, source_batch=batch_id)
+    finally:
+        if again:
+            records.unpersist()
 
 
 def keyed_rows(batch: DataFrame) -> DataFrame:
@@ -85,7 +114,7 @@ def start_append_ingest(log: DataFrame, table: Table, checkpoint: str,
     return (decoded_stream(log).writeStream
             .queryName(f"{job}_{abs(hash(table.root)) % 10**8}")
             .option("checkpointLocation", checkpoint)
-            .foreachBatch(lambda df, bid: append_batch(table, df, bid, job))
+            .foreachBatch(lambda df, bid: append_batch(table, df, bid, _job_run(job, df)))
             .trigger(**(trigger or DEFAULT_TRIGGER))
             .start())
 
@@ -96,7 +125,7 @@ def start_keyed_ingest(log: DataFrame, table: Table, checkpoint: str,
     return (decoded_stream(log).writeStream
             .queryName(f"{job}_{abs(hash(table.root)) % 10**8}")
             .option("checkpointLocation", checkpoint)
-            .foreachBatch(lambda df, bid: upsert_batch(table, df, bid, job))
+            .foreachBatch(lambda df, bid: upsert_batch(table, df, bid, _job_run(job, df)))
             .trigger(**(trigger or DEFAULT_TRIGGER))
             .start())
 
