@@ -94,7 +94,7 @@ def test_repeated_line_runs_are_cut_once(spark):
     texts = ["\n".join([own[0], *shared]), "\n".join([own[1], *shared, own[2]]), "\n".join(shared[1:4]), None, "", own[3], "ok\nok\nok"]
     runs = {(r.doc_id, r.at, r.n_lines, r.first_doc_id, r.first_at)
             for r in line_dedup.repeated_runs(documents(spark, texts)).collect()}
-    assert runs == {(1, 1, 5, 0, 1), (2, 0, 3, 0, 2)}
+    assert runs == {(1, 1, 5, 0, 1), (2, 0, 3, 0, 2), (6, 1, 2, 6, 0)}
     cut = line_dedup.without_repeated_runs(documents(spark, texts))
     assert cut.columns == documents(spark, []).columns
     assert {r.doc_id: r.text for r in cut.collect()} == {
@@ -103,6 +103,17 @@ def test_repeated_line_runs_are_cut_once(spark):
     assert {r.doc_id for r in left.collect()} == {0, 1, 3, 4, 5, 6}
 
 
+def test_short_repeated_lines_are_reported_and_cut_where_common(spark):
+    rng = random.Random(7)
+    own = [prose(rng, 12) for _ in range(16)]
+    texts = [f"{own[2 * i]}\nAll rights reserved.\n{own[2 * i + 1]}" + "\nSee below." * (i < 2) for i in range(8)]
+    runs = {(r.doc_id, r.at, r.n_lines, r.n_words, r.first_doc_id, r.first_at)
+            for r in line_dedup.repeated_runs(documents(spark, texts)).collect()}
+    assert runs == {(i, 1, 1, 3, 0, 1) for i in range(1, 8)} | {(1, 3, 1, 2, 0, 3)}
+    cut = {r.doc_id: r.text for r in line_dedup.without_repeated_runs(documents(spark, texts)).collect()}
+    assert cut == {0: texts[0]} | {i: texts[i].replace("All rights reserved.\n", "") for i in range(1, 8)}
+
+
 def test_repeated_passages_keep_offsets(spark):
     passage = "This made up sentence stands in two places."
     texts = [f"First. {passage}", f"{passage} More text follows here.", None, "", "Short one."]

@@ -8,9 +8,9 @@ longest-common-prefix interval: they share at least that many lines.  A suffix
 whose prefix is unique leaves the array, so each round is smaller.
 
 A suffix that isn't the first of its interval starts a copy of at least that
-many lines.  Copies that overlap are one run.  Runs that are long enough are
-deleted; the first occurrence stays.  All steps are joins, aggregates and
-sorts of Spark.
+many lines.  Copies that overlap are one run.  Every run is reported.  Deleted
+are long runs, and of shorter ones the lines that stand in many documents; the
+first occurrence stays.  All steps are joins, aggregates and sorts of Spark.
 """
 
 from __future__ import annotations
@@ -22,6 +22,8 @@ from tidelake.llm.tables import written
 
 #: A run of repeated lines is deleted from this many words on.
 MIN_WORDS = 10
+#: A line that stands in this many documents is boilerplate, and is deleted in shorter runs too.
+MIN_DOCS = 7
 WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -39,21 +41,25 @@ def _intervals(suffixes: DataFrame, by: list[str], *also: str) -> DataFrame:
     return written(suffixes.join(_ranked(repeated, by), by).select("doc_id", "at", "rank", "first", *also), "intervals")
 
 
-def repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
+def _lines(docs: DataFrame) -> DataFrame:
+    """``doc_id, at, line, check, words`` of all lines that aren't blank; two hashes stand for the line."""
+    lines = (docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select("doc_id", F.posexplode(F.split("text", "\n")).alias("at", "line"))
+             .withColumn("line", F.trim("line")).where("line <> ''"))
+    return lines.select("doc_id", "at", F.xxhash64("line").alias("line"), F.xxhash64(F.lit(1), "line").alias("check"),
+                        F.regexp_count("line", F.lit(WORD)).alias("words"))
+
+
+def repeated_runs(docs: DataFrame) -> DataFrame:
     """Maximal runs of lines that already occur earlier, in order of (doc_id, line).
 
-    Returns ``doc_id, at, n_lines, first_doc_id, first_at``; lines count from
-    0.  Lines are equal when they agree but for white space at their ends;
-    blank lines separate runs and are no part of one.  A run of fewer than
-    ``min_words`` words isn't reported.  Null and empty texts have no lines; a
-    row without a doc_id is skipped, and rows with equal doc_id are expected
-    to be equal and count once.
+    Returns ``doc_id, at, n_lines, n_words, first_doc_id, first_at``; lines
+    count from 0.  Lines are equal when they agree but for white space at their
+    ends; blank lines separate runs and are no part of one.  A run may be a
+    single line of one word.  Null and empty texts have no lines; a row without
+    a doc_id is skipped, and rows with equal doc_id are expected to be equal
+    and count once.
     """
-    lines = (docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select("doc_id", F.posexplode(F.split("text", "\n")).alias("at", "line"))
-             .withColumn("line", F.trim("line")).where("line <> ''"))
-    lines = lines.select("doc_id", "at", F.xxhash64("line").alias("line"), F.xxhash64(F.lit(1), "line").alias("check"),
-                         F.regexp_count("line", F.lit(WORD)).alias("words"))
-    level = _intervals(lines, ["line", "check"], "words")
+    level = _intervals(_lines(docs), ["line", "check"], "words")
     copies, length = level.select("doc_id", "at", "first", "words", F.lit(1).alias("shared")), 1
     while not level.isEmpty():
         later = level.select("doc_id", (F.col("at") - length).alias("at"), F.col("rank").alias("next"))
@@ -70,25 +76,40 @@ def repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     starts = F.coalesce(F.col("at") >= reached, F.lit(True)).cast("int")
     return (copies.withColumn("starts", starts).withColumn("run", F.sum("starts").over(before)).groupBy("doc_id", "run")
             .agg(F.min(F.struct("at", "first")).alias("start"), F.count("*").alias("n_lines"), F.sum("words").alias("n_words"))
-            .where(F.col("n_words") >= min_words)
             .select("doc_id", "start.at", "n_lines", "n_words", F.col("start.first.doc_id").alias("first_doc_id"),
                     F.col("start.first.at").alias("first_at")))
 
 
-def without_repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS, keep_emptied: bool = True) -> DataFrame:
-    """The documents with their repeated runs deleted from ``text``; all columns stay.
+def _boilerplate(docs: DataFrame, min_docs: int) -> DataFrame:
+    """``doc_id, at`` of the lines that stand in at least ``min_docs`` documents, but for their first occurrence."""
+    lines = _lines(docs)
+    common = (lines.groupBy("line", "check").agg(F.min(F.struct("doc_id", "at")).alias("first"), F.count_distinct("doc_id").alias("n"))
+              .where(F.col("n") >= min_docs))
+    return lines.join(common, ["line", "check"]).where(F.struct("doc_id", "at") != F.col("first")).select("doc_id", "at")
+
+
+def without_repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS, min_docs: int = MIN_DOCS,
+                          keep_emptied: bool = True) -> DataFrame:
+    """The documents with repeated lines deleted from ``text``; all columns stay.
 
-    Every row stays too, unless ``keep_emptied`` is false: then those go whose
-    text consisted of repeated runs only.
+    Deleted are repeated runs of at least ``min_words`` words, and repeated
+    lines of any length that stand in at least ``min_docs`` documents.  Every
+    row stays, unless ``keep_emptied`` is false: then those go whose text
+    consisted of such lines only.
     """
-    runs = (repeated_runs(docs, min_words).groupBy("doc_id")
-            .agg(F.collect_list(F.struct("at", (F.col("at") + F.col("n_lines")).alias("end"))).alias("runs")))
-    kept = F.filter(F.split("row.text", "\n"), lambda _, i: ~F.exists("runs", lambda r: (r["at"] <= i) & (i < r["end"])))
+    runs = repeated_runs(docs).where(F.col("n_words") >= min_words)
+    deleted = (runs.select("doc_id", F.explode(F.sequence("at", (F.col("at") + F.col("n_lines") - 1).cast("int"))).alias("at"))
+               .union(_boilerplate(docs, min_docs)).groupBy("doc_id").agg(F.sort_array(F.collect_set("at")).alias("deleted")))
+    # One flag a line up to the last deleted one, so the work grows with the text and not with its square.
+    since = lambda i: F.coalesce(F.get("deleted", i - 1) + 1, F.lit(0))
+    flags = F.flatten(F.transform("deleted", lambda at, i: F.concat(F.array_repeat(F.lit(False), at - since(i)), F.array(F.lit(True)))))
+    lines = F.arrays_zip(F.split("row.text", "\n").alias("line"), flags.alias("gone"))
+    kept = F.transform(F.filter(lines, lambda x: ~F.coalesce(x["gone"], F.lit(False))), lambda x: x["line"])
     # The row travels as one column, so its columns' names can't clash with those of the runs.
-    rows = docs.select("doc_id", F.struct(*docs.columns).alias("row")).join(runs, "doc_id", "left")
-    text = F.when(F.col("runs").isNull(), F.col("row.text")).otherwise(F.array_join(kept, "\n"))
+    rows = docs.select("doc_id", F.struct(*docs.columns).alias("row")).join(deleted, "doc_id", "left")
+    text = F.when(F.col("deleted").isNull(), F.col("row.text")).otherwise(F.array_join(kept, "\n"))
     if not keep_emptied:
-        rows = rows.where(F.col("runs").isNull() | F.array_join(kept, "").rlike(r"\S"))
+        rows = rows.where(F.col("deleted").isNull() | F.array_join(kept, "").rlike(r"\S"))
     return rows.select(*[text.alias(c) if c == "text" else F.col("row")[c].alias(c) for c in docs.columns])
 
 
