@@ -114,6 +114,15 @@ def test_short_repeated_lines_are_reported_and_cut_where_common(spark):
     assert cut == {0: texts[0]} | {i: texts[i].replace("All rights reserved.\n", "") for i in range(1, 8)}
 
 
+def test_lines_agree_but_for_any_white_space_at_their_ends(spark):
+    shared = ["one made up line", "and a second one", "and the last of three"]
+    texts = ["\n".join(shared), "\r\n".join(shared), "\t\n\u00a0".join(shared) + "\u3000", "\r\n".join([*shared, "own", ""])]
+    runs = {(r.doc_id, r.at, r.n_lines, r.first_doc_id) for r in line_dedup.repeated_runs(documents(spark, texts)).collect()}
+    assert runs == {(1, 0, 3, 0), (2, 0, 3, 0), (3, 0, 3, 0)}
+    cut = line_dedup.without_repeated_runs(documents(spark, texts), keep_emptied=False)
+    assert {r.doc_id: r.text for r in cut.collect()} == {0: texts[0], 3: "own\r\n"}
+
+
 def test_repeated_passages_keep_offsets(spark):
     passage = "This made up sentence stands in two places."
     texts = [f"First. {passage}", f"{passage} More text follows here.", None, "", "Short one."]

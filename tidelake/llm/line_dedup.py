@@ -25,6 +25,8 @@ MIN_WORDS = 10
 #: A line that stands in this many documents is boilerplate, and is deleted in shorter runs too.
 MIN_DOCS = 7
 WORD = r"[^\x20\x09-\x0D]+"
+#: All characters that count as white space at a line's ends.
+SPACE = "".join(c for c in map(chr, range(0x3001)) if c.isspace())
 
 
 def _ranked(keys: DataFrame, by: list[str]) -> DataFrame:
@@ -44,7 +46,7 @@ def _intervals(suffixes: DataFrame, by: list[str], *also: str) -> DataFrame:
 def _lines(docs: DataFrame) -> DataFrame:
     """``doc_id, at, line, check, words`` of all lines that aren't blank; two hashes stand for the line."""
     lines = (docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select("doc_id", F.posexplode(F.split("text", "\n")).alias("at", "line"))
-             .withColumn("line", F.trim("line")).where("line <> ''"))
+             .withColumn("line", F.btrim("line", F.lit(SPACE))).where("line <> ''"))
     return lines.select("doc_id", "at", F.xxhash64("line").alias("line"), F.xxhash64(F.lit(1), "line").alias("check"),
                         F.regexp_count("line", F.lit(WORD)).alias("words"))
 
@@ -109,7 +111,7 @@ def without_repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS, min_docs:
     rows = docs.select("doc_id", F.struct(*docs.columns).alias("row")).join(deleted, "doc_id", "left")
     text = F.when(F.col("deleted").isNull(), F.col("row.text")).otherwise(F.array_join(kept, "\n"))
     if not keep_emptied:
-        rows = rows.where(F.col("deleted").isNull() | F.array_join(kept, "").rlike(r"\S"))
+        rows = rows.where(F.col("deleted").isNull() | (F.btrim(F.array_join(kept, ""), F.lit(SPACE)) != ""))
     return rows.select(*[text.alias(c) if c == "text" else F.col("row")[c].alias(c) for c in docs.columns])
 
 
