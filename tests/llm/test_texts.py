@@ -130,6 +130,18 @@ def test_repeated_passages_keep_offsets(spark):
     assert [(r.doc_id, texts[r.doc_id][r.start:r.end], r.first_doc_id, r.first_start) for r in found] == [(1, passage, 0, 7)]
 
 
+def test_passages_of_short_units_are_found_whole(spark):
+    passage = "Stop! Look. Listen!\nThen go on. Wait. Now you may walk over there slowly. Done."
+    texts = [f"Own start. {passage} Own end.", f"Another text.\n{passage.upper()}\nAnd more.", "Done. Wait. Stop! Look. Then go on.",
+             "Tick. Tock. " * 6]
+    docs = documents(spark, texts)
+    found = {(r.doc_id, texts[r.doc_id][r.start:r.end], r.first_doc_id, r.first_start) for r in passage_dedup.repeated_units(docs).collect()}
+    assert {f for f in found if f[0] < 3} == {(1, passage.upper(), 0, 11)}
+    assert all(texts[first][at:at + len(text)].lower() == text.lower() for _, text, first, at in found)
+    left = {r.doc_id: r.text for r in passage_dedup.without_repeats(docs).collect()}
+    assert left == {0: texts[0], 1: "Another text.\n\nAnd more.", 2: texts[2], 3: "Tick. Tock.  "}
+
+
 def test_mix_comes_near_its_targets(spark):
     rng = random.Random(6)
     texts = [None, "", *[prose(rng, rng.randint(1, 30)) for _ in range(3000)]]
