@@ -1,10 +1,12 @@
 """Archives, vector search, toxicity and the whole pipeline.  All rows are made up for the tests."""
 
 import base64
+import gzip
 import hashlib
 import random
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -27,6 +29,20 @@ def test_archives_give_payloads_back(spark):
         assert rows[i].record_type == "revisit" or bytes(rows[i].payload) == payload
 
 
+def test_archives_without_their_last_segment_stop_the_job(spark, tmp_path):
+    # A made-up archive: one page in two segments, without transfer framing.
+    first = (b"WARC/1.1\r\nWARC-Type: response\r\nWARC-Record-ID: <urn:a>\r\nWARC-Segment-Number: 1\r\nContent-Length: 23\r\n\r\n"
+             b"HTTP/1.1 200 OK\r\n\r\nhalf\r\n\r\n")
+    last = (b"WARC/1.1\r\nWARC-Type: continuation\r\nWARC-Record-ID: <urn:b>\r\nWARC-Segment-Number: 2\r\n"
+            b"WARC-Segment-Origin-ID: <urn:a>\r\nWARC-Segment-Total-Length: 28\r\nContent-Length: 5\r\n\r\n rest\r\n\r\n")
+    for name, records in {"whole": first + last, "cut": first}.items():
+        (tmp_path / name).mkdir()
+        (tmp_path / name / "a.warc.gz").write_bytes(gzip.compress(records))
+    assert [bytes(r.payload) for r in warc.read_archives(spark, str(tmp_path / "whole")).collect()] == [b"half rest"]
+    with pytest.raises(Exception, match="record is incomplete: urn:a"):
+        warc.read_archives(spark, str(tmp_path / "cut")).collect()
+
+
 def test_vector_search_finds_what_brute_force_finds(spark):
     rng = np.random.default_rng(7)
     vectors = rng.normal(size=(1500, 16)).astype(np.float32)

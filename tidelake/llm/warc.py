@@ -120,7 +120,7 @@ def write_archives(pages: DataFrame, folder: str, min_revisit_bytes: int = 0) ->
 
 
 def parse_archive(data: bytes) -> Iterator[tuple]:
-    """The records of one uncompressed archive, as RECORD_FIELDS names them."""
+    """The records of one uncompressed archive, as RECORD_FIELDS names them; ``segment`` is 0 for a record in one piece."""
     at = 0
     while at < len(data):
         head_end = data.index(END, at)
@@ -132,7 +132,7 @@ def parse_archive(data: bytes) -> Iterator[tuple]:
         segment, total = fields.get("WARC-Segment-Number"), fields.get("WARC-Segment-Total-Length")
         record_id = fields["WARC-Record-ID"].strip("<>")
         yield (record_id, fields["WARC-Type"], fields.get("WARC-Target-URI"), fields.get("WARC-Refers-To", "").strip("<>") or None,
-               fields.get("WARC-Payload-Digest", "").removeprefix("sha1:") or None, int(segment or 1),
+               fields.get("WARC-Payload-Digest", "").removeprefix("sha1:") or None, int(segment or 0),
                fields.get("WARC-Segment-Origin-ID", record_id).strip("<>"), int(total) if total else None, data[start:end])
         at = end + len(END)
 
@@ -164,14 +164,16 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
 
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.gz").load(folder).select("content")
     segments = files.mapInPandas(parse, RECORD_FIELDS)
-    named = {name: F.max(F.when(F.col("segment") == 1, F.col(name))).alias(name)
+    named = {name: F.max(F.when(F.col("segment") <= 1, F.col(name))).alias(name)
              for name in ("record_type", "target_uri", "refers_to", "payload_digest")}
     # A group is one page, so its size is bounded by the page's.
     whole = (segments.groupBy(F.col("origin_id").alias("record_id"))
              .agg(*named.values(), F.max("total_length").alias("total_length"), F.max("segment").alias("last_segment"),
                   F.array_distinct(F.sort_array(F.collect_list(F.struct("segment", "block")))).alias("parts")))
     length = F.aggregate("parts", F.lit(0).cast("long"), lambda total, part: total + F.octet_length(part["block"]))
-    complete = (F.size("parts") == F.col("last_segment")) & (F.coalesce("total_length", length) == length)
+    # Only the last segment states the total length, so without one the end is missing.
+    complete = (F.size("parts") == F.greatest("last_segment", F.lit(1))) & (
+        (F.col("last_segment") == 0) | F.coalesce(F.col("total_length") == length, F.lit(False)))
     blocks = F.when(complete, F.col("parts.block")).otherwise(F.raise_error(
         F.concat(F.lit("record is incomplete: "), "record_id")))
     read = whole.withColumn("payload", payloads(blocks))
