@@ -17,7 +17,6 @@ from __future__ import annotations
 
 import base64
 import bisect
-import gc
 import os
 import sys
 from collections.abc import Iterator
@@ -30,6 +29,8 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidelake.llm.workers import tidy_worker
+
 # Tasks carry this module's code, so executors need numpy, pandas and regex only.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -215,10 +216,11 @@ def encode_column(spark: SparkSession, text: Column, path: str | None = None) ->
 
     @F.pandas_udf("binary")
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        encoder = Encoder(vocabulary.value)
-        gc.disable()  # millions of strings and no reference cycles
-        for texts in batches:
-            yield pd.Series(encoder.encode(texts.tolist()), dtype=object)
+        with tidy_worker(collect=False):
+            encoder = Encoder(vocabulary.value)
+            for texts in batches:
+                yield pd.Series(encoder.encode(texts.tolist()), dtype=object)
+            del encoder
 
     return encode(F.coalesce(text, F.lit("")))
 

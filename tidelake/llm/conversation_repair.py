@@ -23,7 +23,7 @@ one space; rows without a turn come first.  An empty table gives no rows.
 from __future__ import annotations
 
 import sys
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from hashlib import sha256
 from itertools import groupby
@@ -78,7 +78,6 @@ def costs_before_all(codes: str, end: tuple[int, ...]) -> tuple[int, ...]:
     return end
 
 
-@lru_cache(maxsize=100_000)  # most conversations are short and much alike
 def cheapest_edits(codes: str, state: int = START, end: tuple[int, ...] = AT_END, last: bool = True) -> tuple[str, int]:
     """Initials of the cheapest edits of a stretch of rows, and the state they lead to.
 
@@ -169,10 +168,10 @@ def apply_edits(edits: str, roles: list[str], texts: list[str], state: int = STA
     return out
 
 
-def repaired_row(conv_id: int, part: int, turns: list, roles: list[str], texts: list[str]) -> dict:
+def repaired_row(conv_id: int, part: int, turns: list, roles: list[str], texts: list[str], find_edits: Callable) -> dict:
     """A whole conversation's repair."""
     codes, (blank, duplicate, truncated) = row_codes(roles, texts, set())
-    edits, _ = cheapest_edits(codes)
+    edits, _ = find_edits(codes)
     return dict(conv_id=conv_id, part=part, gaps=missing_turns(turns), blank=blank, duplicate=duplicate, truncated=truncated,
                 illegal=unsound_pairs(roles), cost=costs_before_all(codes, AT_END)[START], audit=edits,
                 repaired=apply_edits(edits, roles, texts))
@@ -236,7 +235,8 @@ def _repaired_whole(blocks: DataFrame) -> DataFrame:
     schema = _arrow(REPAIRED)
 
     def repair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield from as_batches((repaired_row(*row) for row in _rows(batches)), schema)
+        find_edits = lru_cache(maxsize=100_000)(cheapest_edits)  # most conversations are short and much alike
+        yield from as_batches((repaired_row(*row, find_edits) for row in _rows(batches)), schema)
 
     return blocks.select("conv_id", "part", "turns", "roles", "texts").mapInArrow(repair, REPAIRED)
 

@@ -40,6 +40,7 @@ from pyspark.sql import functions as F
 from tidelake.llm.byte_bpe import RANK_FILE, SPLIT_PATTERN, read_ranks
 from tidelake.llm.tables import written
 from tidelake.llm.token_counts import MODEL_FILE
+from tidelake.llm.workers import tidy_worker
 
 # Tasks carry this module's code, so executors need numpy, pandas, tiktoken and sentencepiece only.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -217,9 +218,11 @@ def align_column(spark: SparkSession, text: Column, ranks: str | None = None, mo
 
     @F.pandas_udf("n_a long, n_b long, n_groups long, groups string, links binary")
     def align(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        aligner = Aligner(*shared.value)
-        for texts in batches:
-            yield pd.DataFrame(aligner.align(texts.tolist()), columns=["n_a", "n_b", "n_groups", "groups", "links"])
+        with tidy_worker(collect=False):
+            aligner = Aligner(*shared.value)
+            for texts in batches:
+                yield pd.DataFrame(aligner.align(texts.tolist()), columns=["n_a", "n_b", "n_groups", "groups", "links"])
+            del aligner
 
     return align(F.coalesce(text, F.lit(""))), pairs
 

@@ -13,7 +13,6 @@ position; counts of recent pieces are remembered.
 
 from __future__ import annotations
 
-import gc
 import os
 import re
 import sys
@@ -26,6 +25,8 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidelake.llm.workers import tidy_worker
+
 # Tasks carry this module's code, so executors need numpy and pandas only.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -256,13 +257,15 @@ def prefix_counts_column(spark: SparkSession, text: Column, path: str | None = N
     With it, ``element_at(counts, k + 1)`` prices a cut after k characters and
     ``size(filter(counts, c -> c <= budget)) - 1`` finds where a budget ends.
     """
-    vocabulary = spark.sparkContext.broadcast(read_vocabulary(_model_path(path)))
+    vocabulary = spark.sparkContext.broadcast(tuple(read_vocabulary(_model_path(path))))
 
     @F.pandas_udf("array<int>")
     def count(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        counter = TextCounter(vocabulary.value)
-        for texts in batches:
-            yield pd.Series([c.astype(np.int32) for c in counter.prefix_counts(texts.tolist())], dtype=object)
+        with tidy_worker(collect=False):
+            counter = TextCounter(Vocabulary(*vocabulary.value))
+            for texts in batches:
+                yield pd.Series([c.astype(np.int32) for c in counter.prefix_counts(texts.tolist())], dtype=object)
+            del counter
 
     return count(F.coalesce(text, F.lit("")))
 
@@ -275,16 +278,17 @@ def count_tokens(docs: DataFrame, limit: int = TOKEN_LIMIT, path: str | None = N
     names a sentencepiece BPE model that the driver can open (by default
     ``piece_bpe_32k.model`` in TOKENIZER_DIR).  Only the vocabulary is broadcast.
     """
-    vocabulary = docs.sparkSession.sparkContext.broadcast(read_vocabulary(_model_path(path)))
+    vocabulary = docs.sparkSession.sparkContext.broadcast(tuple(read_vocabulary(_model_path(path))))
 
     @F.pandas_udf("n_tokens long, chars_within_limit long")
     def count(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        counter = TextCounter(vocabulary.value)
-        gc.disable()  # millions of strings and no reference cycles
-        for texts in batches:
-            rows = [(c[-1], len(c) - 1 if c[-1] <= limit and len(c) < limit else np.flatnonzero(c <= limit)[-1])
-                    for c in counter.prefix_counts(texts.tolist())]
-            yield pd.DataFrame(rows, columns=["n_tokens", "chars_within_limit"], dtype="int64")
+        with tidy_worker(collect=False):
+            counter = TextCounter(Vocabulary(*vocabulary.value))
+            for texts in batches:
+                rows = [(c[-1], len(c) - 1 if c[-1] <= limit and len(c) < limit else np.flatnonzero(c <= limit)[-1])
+                        for c in counter.prefix_counts(texts.tolist())]
+                yield pd.DataFrame(rows, columns=["n_tokens", "chars_within_limit"], dtype="int64")
+            del counter
 
     counted = docs.withColumn("_counted", count(F.coalesce(F.col("text"), F.lit(""))))
     return (counted.withColumn("n_tokens", F.col("_counted.n_tokens"))

@@ -23,6 +23,8 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidelake.llm.workers import tidy_worker
+
 # Tasks carry this module's code, so executors need numpy and pandas only.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -273,13 +275,15 @@ def train_on_sample(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS)
 
 def score_column(spark: SparkSession, text: Column, model: Model) -> Column:
     """Toxicity of a text column between 0 and 1; null and empty texts score 0."""
-    shared = spark.sparkContext.broadcast(model)
+    shared = spark.sparkContext.broadcast(tuple(model))
 
     @F.pandas_udf("double")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        scorer = Scorer(shared.value)
-        for texts in batches:
-            yield pd.Series(scorer.score(texts.tolist()))
+        with tidy_worker():
+            scorer = Scorer(Model(*shared.value))
+            for texts in batches:
+                yield pd.Series(scorer.score(texts.tolist()))
+            del scorer
 
     return score(F.coalesce(text, F.lit("")))
 
