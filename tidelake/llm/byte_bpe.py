@@ -29,7 +29,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidelake.llm.workers import tidy_worker
+from tidelake.llm.workers import in_parts, tidy_worker
 
 # Tasks carry this module's code, so executors need numpy, pandas and regex only.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -38,8 +38,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANK_FILE = "byte_bpe_50k.tiktoken"
 NONE = np.int64(1) << 62
-#: Matches whose encoding a task remembers, and characters it encodes at a time.
-REMEMBERED, CHARS_AT_A_TIME = 350_000, 1_500_000
+#: Matches whose encoding a task remembers.
+REMEMBERED = 250_000
 #: Bytes beyond which a match is merged alone.
 LONG = 512
 
@@ -182,23 +182,14 @@ class Encoder:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Packed ids of each text."""
-        out: list[bytes] = []
-        start = 0
-        while start < len(texts):
-            end, chars = start, 0
-            while end < len(texts) and (end == start or chars + len(texts[end]) <= CHARS_AT_A_TIME):
-                chars += len(texts[end])
-                end += 1
-            cut = [self.cut(t) for t in texts[start:end]]
-            if len(self.known) > REMEMBERED:
-                self.known.clear()
-            new: set[str] = set()
-            for pieces in cut:
-                new.update(pieces)
-            self.learn(new.difference(self.known))
-            out += [b"".join(map(self.known.__getitem__, pieces)) for pieces in cut]
-            start = end
-        return out
+        cut = [self.cut(t) for t in texts]
+        if len(self.known) > REMEMBERED:
+            self.known.clear()
+        new: set[str] = set()
+        for pieces in cut:
+            new.update(pieces)
+        self.learn(new.difference(self.known))
+        return [b"".join(map(self.known.__getitem__, pieces)) for pieces in cut]
 
 
 def _tokens_path(path: str | None) -> str:
@@ -219,7 +210,8 @@ def encode_column(spark: SparkSession, text: Column, path: str | None = None) ->
         with tidy_worker(collect=False):
             encoder = Encoder(vocabulary.value)
             for texts in batches:
-                yield pd.Series(encoder.encode(texts.tolist()), dtype=object)
+                for part in in_parts(texts.to_numpy()):
+                    yield pd.Series(encoder.encode(part), dtype=object)
             del encoder
 
     return encode(F.coalesce(text, F.lit("")))
@@ -232,8 +224,10 @@ def decode_column(spark: SparkSession, ids: Column, path: str | None = None) ->
     @F.pandas_udf("binary")
     def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         token = vocabulary.value.__getitem__
-        for packed in batches:
-            yield pd.Series([b"".join(map(token, np.frombuffer(p, "<u4").tolist())) for p in packed], dtype=object)
+        with tidy_worker():
+            for packed in batches:
+                for part in in_parts(packed.to_numpy()):
+                    yield pd.Series([b"".join(map(token, np.frombuffer(p, "<u4").tolist())) for p in part], dtype=object)
 
     return decode(F.coalesce(ids, F.lit(b"")))
 

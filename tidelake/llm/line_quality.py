@@ -27,6 +27,8 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidelake.llm.workers import in_parts
+
 # Tasks carry this module's code, so executors need numpy and pandas only.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -36,7 +38,6 @@ WINDOW = 5
 MARKS = "#*$%&|<>"
 #: Labelled documents of each class that the field learns from, at most, and lines of each of them.
 SAMPLE_ROWS, SAMPLE_LINES = 2000, 400
-CHARS_AT_A_TIME = 1_500_000
 #: Kinds of characters.
 SPACE, LETTER, CAPITAL, DIGIT, MARK, STOP, OTHER = range(7)
 #: Where a line's values are cut into ranges; each range has a weight of its own.
@@ -202,18 +203,6 @@ def train(lines: list[np.ndarray], good: np.ndarray, steps: int = 100, rate: flo
     return weights, moves.tolist()
 
 
-def in_parts(texts: list[str]) -> Iterator[list[str]]:
-    """The texts in order, in lists of bounded size."""
-    start = 0
-    while start < len(texts):
-        end, chars = start, 0
-        while end < len(texts) and (end == start or chars + len(texts[end]) <= CHARS_AT_A_TIME):
-            chars += len(texts[end])
-            end += 1
-        yield texts[start:end]
-        start = end
-
-
 def train_on_sample(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS, lines: int = SAMPLE_LINES) -> tuple[np.ndarray, list[list[float]]]:
     """Trains the field on at most ``rows`` documents of each quality, drawn by a hash of doc_id, and ``lines`` lines of each.
 

@@ -40,7 +40,7 @@ from pyspark.sql import functions as F
 from tidelake.llm.byte_bpe import RANK_FILE, SPLIT_PATTERN, read_ranks
 from tidelake.llm.tables import written
 from tidelake.llm.token_counts import MODEL_FILE
-from tidelake.llm.workers import tidy_worker
+from tidelake.llm.workers import in_parts, tidy_worker
 
 # Tasks carry this module's code, so executors need numpy, pandas, tiktoken and sentencepiece only.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -48,7 +48,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 SPACE = "▁"  # how vocabulary B writes a space
 #: Ends that one piece of a merge takes.
 PIECE = 64
-REMEMBERED, CHARS_AT_A_TIME = 250_000, 1_500_000
+REMEMBERED = 200_000
 #: Splits in front of single spaces between words.
 split_words = re.compile(r"(?<=\S)(?= \S)").split
 
@@ -167,34 +167,26 @@ class Aligner:
     def align(self, texts: list[str]) -> Iterator[tuple[int, int, int, str, bytes]]:
         """Per text its numbers of tokens, its number of groups, the groups as text, and the numbers of its linked pairs."""
         regular = lambda word: word and not word[0].isspace() and not word[-1].isspace()
-        start = 0
-        while start < len(texts):
-            end, chars = start, 0
-            while end < len(texts) and (end == start or chars + len(texts[end]) <= CHARS_AT_A_TIME):
-                chars += len(texts[end])
-                end += 1
-            if len(self.known) > REMEMBERED:
-                self.forget()
-            cut = [t.split(" ") for t in texts[start:end]]
-            all_words = set().union(*cut)
-            new = all_words.difference(self.known)
-            odd = {w for w in new if not regular(w)} | (all_words & self.odd)
-            if odd:  # spaces next to white space stay within a word
-                cut = [[w[1:] for w in split_words(" " + t)] if not odd.isdisjoint(words) else words
-                       for t, words in zip(texts[start:end], cut)]
-                new = set().union(*cut).difference(self.known)
-                self.odd.update(w for w in new if not regular(w))
-            new.discard("")
-            if new:
-                self.learn(list(new))
-            for text, words in zip(texts[start:end], cut):
-                at = [self.known[w] for w in words] if text else []
-                groups = [self.groups[i] for i in at]
-                if not at or None in groups:
-                    yield 0, 0, 0, "", b""
-                else:
-                    yield *self.figures[at].sum(0).tolist(), "".join(groups)[:-1], b"".join([self.links[i] for i in at])
-            start = end
+        if len(self.known) > REMEMBERED:
+            self.forget()
+        cut = [t.split(" ") for t in texts]
+        all_words = set().union(*cut)
+        new = all_words.difference(self.known)
+        odd = {w for w in new if not regular(w)} | (all_words & self.odd)
+        if odd:  # spaces next to white space stay within a word
+            cut = [[w[1:] for w in split_words(" " + t)] if not odd.isdisjoint(words) else words for t, words in zip(texts, cut)]
+            new = set().union(*cut).difference(self.known)
+            self.odd.update(w for w in new if not regular(w))
+        new.discard("")
+        if new:
+            self.learn(list(new))
+        for text, words in zip(texts, cut):
+            at = [self.known[w] for w in words] if text else []
+            groups = [self.groups[i] for i in at]
+            if not at or None in groups:
+                yield 0, 0, 0, "", b""
+            else:
+                yield *self.figures[at].sum(0).tolist(), "".join(groups)[:-1], b"".join([self.links[i] for i in at])
 
 
 def _paths(ranks: str | None, model: str | None) -> tuple[str, str]:
@@ -221,7 +213,8 @@ def align_column(spark: SparkSession, text: Column, ranks: str | None = None, mo
         with tidy_worker(collect=False):
             aligner = Aligner(*shared.value)
             for texts in batches:
-                yield pd.DataFrame(aligner.align(texts.tolist()), columns=["n_a", "n_b", "n_groups", "groups", "links"])
+                for part in in_parts(texts.to_numpy()):
+                    yield pd.DataFrame(aligner.align(part), columns=["n_a", "n_b", "n_groups", "groups", "links"])
             del aligner
 
     return align(F.coalesce(text, F.lit(""))), pairs
