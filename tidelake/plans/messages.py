@@ -16,6 +16,7 @@ from tidelake.plans.common import log, log_stream, records
 from tidelake.plans.tables import scan_keyed_table
 from tidelake.session import fresh_dir
 from tidelake.sources import log as logsrc
+from tidelake.streaming.batches import create_ledger, run_until_idle, start_batch_ledger
 from tidelake.streaming.ingest import decoded_stream, run_until_caught_up
 
 WATERMARK_MS = 5000
@@ -195,24 +196,15 @@ def publish_to_kafka(messages: DataFrame, bootstrap_servers: str, topic: str) ->
 
 
 def stream_micro_batch(spark: SparkSession, data_dir: str, max_records: int = 5000) -> DataFrame:
-    """Cut the log into micro-batches of at most ``max_records`` records.
+    """Stream the log in micro-batches of at most ``max_records`` records and list what each committed.
 
-    Records are numbered in (partition, offset) order and cut every
-    ``max_records``; a batch's range in a partition runs from its first
-    record to the next batch's first record, so ranges are contiguous and
-    the last one ends at the partition's greatest offset plus 1.
+    One row per batch and log partition that it advanced, from the ledger that
+    the stream writes with every commit.
     """
-    keys = records(spark, data_dir).select("topic", "partition", "offset")
-    numbered = global_index(keys, ["topic", "partition", "offset"])
-    groups = (numbered.withColumn("batch_id", F.floor(F.col("ordinal") / max_records).cast("bigint"))
-              .groupBy("batch_id", "topic", "partition")
-              .agg(F.min("offset").alias("start_offset"), F.max("offset").alias("_last"),
-                   F.count(F.lit(1)).alias("records")))
-    from pyspark.sql import Window
-    w = Window.partitionBy("topic", "partition").orderBy("batch_id")
-    return groups.select("batch_id", "topic", "partition", "start_offset",
-                         F.coalesce(F.lead("start_offset").over(w), F.col("_last") + 1).alias("end_offset"),
-                         "records")
+    ledger = create_ledger(spark, fresh_dir(spark, "batch-ledger"))
+    query = start_batch_ledger(log(spark, data_dir), ledger, fresh_dir(spark, "batch-ledger-checkpoint"), max_records)
+    run_until_idle(query)
+    return Table(spark, ledger.root).read()
 
 
 # Reference SQL (DuckDB over the raw tables) for the jobs above.
