@@ -1,4 +1,4 @@
-"""Reading raw files: a table's Parquet data files, JSON documents, Avro."""
+"""Reading raw files: a table's Parquet data files and JSON documents."""
 
 from __future__ import annotations
 
@@ -60,8 +60,3 @@ def read_table_files(table: Table, column: str, value) -> DataFrame:
 def read_json_files(spark: SparkSession, pattern: str, multi_line: bool = False) -> DataFrame:
     """JSON documents under a path or glob as rows, with the schema inferred from them."""
     return spark.read.option("multiLine", multi_line).json(pattern)
-
-
-def read_avro_files(spark: SparkSession, pattern: str) -> DataFrame:
-    """Avro files as rows.  Needs the spark-avro package on the cluster's classpath."""
-    return spark.read.format("avro").load(pattern)
