@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidelake.operators.table import Table
+from tidelake.operators.table import Table, latest_rows
 
 
 def changelog(before: DataFrame, after: DataFrame, key: list[str]) -> DataFrame:
@@ -29,6 +29,30 @@ def changelog(before: DataFrame, after: DataFrame, key: list[str]) -> DataFrame:
     return exploded.select("change_type", *key, *[row.getField(c).alias(c) for c in cols])
 
 
+def rewrite_current(table: Table, **commit) -> int:
+    """Write the current rows anew, one per key, and commit them in place of all earlier writes."""
+    removed = [(s, w) for s, w, _ in table.live_writes()]
+    added = table.stage(table.read_with_order(), bulk=True)
+    return table.commit_writes("compact", added=added, removed=removed, **commit)
+
+
+def changes_since_compaction(table: Table) -> DataFrame:
+    """Net row changes since the last full compaction, or since the table was empty.
+
+    The compacted rows are still part of the current version, so earlier
+    versions may have expired.  Only keys written since then are compared.
+    """
+    layout, compactions = table.layout(), [c for c in table.commits() if c["operation"] == "compact"]
+    order, key = [f"_o{i + 1}" for i in range(len(layout.order))], layout.key
+    base_writes = [w["write_id"] for w in compactions[-1]["added"]] if compactions else []
+    rows = table.scan(hidden=True)
+    written_since = ~F.col("_write").isin(base_writes) if base_writes else F.lit(True)
+    touched = rows.where(written_since).select(*key).distinct()
+    rows = rows.join(touched, key, "left_semi")
+    names = [f["name"] for f in layout.fields]
+    return changelog(rows.where(~written_since).select(*names), latest_rows(rows, key, order).select(*names), key)
+
+
 def compact_keyed(table: Table, changelog_root: str | None = None) -> tuple[int, DataFrame]:
     """Rewrite the keyed table's current rows, one per key, as a 'compact' version.
 
@@ -43,10 +67,7 @@ def compact_keyed(table: Table, changelog_root: str | None = None) -> tuple[int,
         at = readable.get(at["parent_id"])
     before = (table.read(at["commit_id"]) if at is not None
               else table._empty(table.layout(), False))
-    current = table.read_with_order()
-    removed = [(s, w) for s, w, _ in table.live_writes()]
-    added = table.stage(current, bulk=True)
-    cid = table.commit_writes("compact", added=added, removed=removed)
+    cid = rewrite_current(table)
     log = changelog(before, table.read(cid), table.layout().key)
     if changelog_root:
         log.write.mode("append").parquet(f"{changelog_root}/commit={cid}")

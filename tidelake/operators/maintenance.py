@@ -81,6 +81,51 @@ def retain(table: Table, min_keep: int = 5, max_keep: int = 20, max_age_seconds:
     return expire(table, drop)
 
 
+def retention_steps(held: list[tuple], arriving: list[tuple], min_keep: int = 5, max_keep: int = 20,
+                    max_age_seconds: int = 3600) -> tuple[list[tuple], list[tuple]]:
+    """What retention leaves when it runs after each arriving version, and what expires on the way.
+
+    Versions are (id, committed_at), oldest first; the rules are those of
+    ``retention_plan``.  At most ``max_keep`` versions are held at any time.
+    """
+    expired, held = [], list(held)
+    for version in arriving:
+        held.append(version)
+        age = lambda v: (version[1] - v[1]).total_seconds()
+        kept = [rank <= min_keep or (rank <= max_keep and age(v) <= max_age_seconds)
+                for rank, v in zip(range(len(held), 0, -1), held)]
+        expired += [v for v, stays in zip(held, kept) if not stays]
+        held = [v for v, stays in zip(held, kept) if stays]
+    return held, expired
+
+
+def retain_after_each(table: Table, new_ids: list[int]) -> list[int]:
+    """Run retention as if after each of the latest commits ``new_ids``; delete files that only expired versions used."""
+    versions = [(c["commit_id"], c["committed_at"]) for c in table.versions()]
+    new = set(new_ids)
+    _, gone = retention_steps([v for v in versions if v[0] not in new], [v for v in versions if v[0] in new])
+    expired = expire(table, [v[0] for v in gone])
+    if expired:
+        delete_unreferenced(table)
+    return expired
+
+
+def delete_unreferenced(table: Table) -> list[str]:
+    """Delete the write folders that this table object made itself and that no readable version refers to.
+
+    Writes of earlier runs are left to ``removable_writes``.  Don't use it on
+    a table that was cloned, since clones share its files.
+    """
+    used = {(s, w) for c in table.versions() for s, w, _ in table.live_writes(c["commit_id"])}
+    gone = []
+    for spec_id, write_id in sorted(table.made - used):
+        fs, path = _hadoop_path(table.spark, table.write_dir(spec_id, write_id))
+        fs.delete(path, True)
+        table.made.discard((spec_id, write_id))
+        gone.append(path.toString())
+    return gone
+
+
 def expire(table: Table, commit_ids: list[int]) -> list[int]:
     """Mark versions expired (never the head); reading them then fails."""
     head = table.head()

@@ -169,6 +169,8 @@ class Table:
         self._commits: list[dict] | None = None
         self._layouts: list[Layout] | None = None
         self._scans: dict[tuple, DataFrame] = {}
+        self._staged: set[tuple[int, str]] = set()
+        self.made: set[tuple[int, str]] = set()  # committed writes of this object, which it may delete again
 
     # ------------------------------------------------------------------ paths
     @property
@@ -411,9 +413,9 @@ class Table:
                 persisted.unpersist()
         made = {n.split("=", 1)[1] for n in list_children(self.spark, self.spec_dir(spec_id))
                 if n.startswith("write=")}
-        if single is not None:
-            return [(spec_id, single)] if single in made else []
-        return [(spec_id, w) for w in (write_ids or []) if w in made]
+        staged = [(spec_id, w) for w in ([single] if single is not None else write_ids or []) if w in made]
+        self._staged.update(staged)
+        return staged
 
     def commit_writes(self, operation: str, added: list[tuple[int, str]] = (),
                       removed: list[tuple[int, str]] = (), source: str | None = None,
@@ -451,6 +453,7 @@ class Table:
         self.spark.createDataFrame(rows, COMMIT_SCHEMA).coalesce(1) \
             .write.mode("append").parquet(f"{self.root}/_commits")
         self._commits = None
+        self.made |= self._staged & {(a[0], a[1]) for s in specs for a in s.get("added") or []}
         return ids
 
     def append(self, df: DataFrame, source: str | None = None, source_batch: int | None = None,

@@ -10,6 +10,7 @@ then exactly "the committed batches up to N".
 from __future__ import annotations
 
 import datetime as _dt
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +25,7 @@ from tidelake.plans.common import COMMITTED_RANGES_CTE, DECODED_TRADES_CTE, read
 from tidelake.session import fresh_dir
 from tidelake.streaming.ingest import (APPEND_JOB, KEYED_JOB, create_append_table, create_keyed_table,
                                        upsert_batch)
+from tidelake.streaming.upkeep import create_changelog, replay_batches
 
 _shared: dict[tuple, Table] = {}
 
@@ -220,6 +222,42 @@ def keyed_changelog(spark: SparkSession, data_dir: str, low: int | None = None,
     return keyed_ops.changelog(table.read(versions[low]), table.read(versions[high]), ["trade_id"])
 
 
+def _keyed_history(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[tuple[int, _dt.datetime]]]:
+    """Rows of all committed keyed batches, and the batches with the time by which each and all before it were committed."""
+    rows = (batch_records(spark, data_dir, KEYED_JOB).where(F.col("trade_id").isNotNull())
+            .select("batch_id", *TRADE_FIELDS, F.col("timestamp").alias("seq_timestamp"),
+                    F.col("partition").alias("seq_partition"), F.col("offset").alias("seq_offset")))
+    batches = batch_list(spark, data_dir, KEYED_JOB)
+    times = accumulate((when for _, when in batches), max)
+    return rows, [(b, when) for (b, _), when in zip(batches, times)]
+
+
+def ingest_keyed_changelog(spark: SparkSession, data_dir: str, compact_every: int | None = None) -> DataFrame:
+    """Changes published by the full compactions of a keyed ingest with retention.
+
+    The table is compacted after every ``compact_every`` batches (by default a
+    tenth of them) and after the last.
+    """
+    rows, batches = _keyed_history(spark, data_dir)
+    table = create_keyed_table(spark, fresh_dir(spark, "keyed-ingest"))
+    changelog = create_changelog(spark, fresh_dir(spark, "keyed-ingest-changelog"))
+    replay_batches(table, rows, batches, KEYED_JOB, changelog, compact_every or max(1, -(-len(batches) // 10)))
+    return changelog.read()
+
+
+def keyed_retention_applied(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Versions of the keyed table that are left when retention runs after each ingest commit, with their row counts."""
+    rows, batches = _keyed_history(spark, data_dir)
+    table = create_keyed_table(spark, fresh_dir(spark, "keyed-retention"))
+    replay_batches(table, rows, batches, KEYED_JOB, compact_every=max(1, len(batches)))
+    left = spark.createDataFrame([(c["source_batch"], c["committed_at"]) for c in table.versions()],
+                                 "batch_id long, committed_at timestamp")
+    # A version has the trades of all batches up to its own; at most 20 versions are left.
+    firsts = table.scan(hidden=True).groupBy("trade_id").agg(F.min("_tag").alias("first")).groupBy("first").agg(F.count("*").alias("n"))
+    return (left.join(firsts, F.col("first") <= F.col("batch_id"), "left").groupBy("batch_id", "committed_at")
+            .agg(F.coalesce(F.sum("n"), F.lit(0)).alias("rows")))
+
+
 def upsert_rows(spark: SparkSession, data_dir: str, batch: int | None = None) -> DataFrame:
     """Version ``batch`` of the keyed table, then batch+1 upserted as one commit."""
     batches = [b for b, _ in batch_list(spark, data_dir, KEYED_JOB)]
@@ -315,6 +353,37 @@ UNION ALL SELECT 'update_before', trade_id, s1, p1, q1, t1 FROM j
   WHERE in1 AND in2 AND (s1, p1, q1, t1) IS DISTINCT FROM (s2, p2, q2, t2)
 UNION ALL SELECT 'update_after', trade_id, s2, p2, q2, t2 FROM j
   WHERE in1 AND in2 AND (s1, p1, q1, t1) IS DISTINCT FROM (s2, p2, q2, t2)"""
+# Each trade's state at the end of every group of batches that touched it, against its state before.
+INGEST_KEYED_CHANGELOG_SQL = f"""WITH {_VERSIONS_CTE},
+steps AS (SELECT batch_id, i // greatest(1, (n + 9) // 10) AS g FROM batch_order WHERE query_name = 'trades_to_keyed'),
+ends AS (SELECT g, max(batch_id) AS compacted_batch FROM steps GROUP BY g),
+vs AS (
+  SELECT s.g, trade_id, "timestamp" AS ts, "partition" AS p, "offset" AS o, {{'s': symbol, 'p': price, 'v': volume, 't': trade_time}} AS r
+  FROM in_batch JOIN steps s USING (batch_id) WHERE query_name = 'trades_to_keyed' AND trade_id IS NOT NULL
+),
+touched AS (SELECT DISTINCT g, trade_id FROM vs),
+states AS (
+  SELECT g, trade_id, r FROM (
+    SELECT t.g, t.trade_id, v.r, row_number() OVER (PARTITION BY t.g, t.trade_id ORDER BY v.ts DESC, v.p DESC, v.o DESC) AS _rn
+    FROM touched t JOIN vs v ON v.trade_id = t.trade_id AND v.g <= t.g)
+  WHERE _rn = 1
+),
+pairs AS (
+  SELECT g, trade_id, r, lag(r) OVER w AS before, row_number() OVER w = 1 AS is_new FROM states
+  WINDOW w AS (PARTITION BY trade_id ORDER BY g)
+),
+changes AS (
+  SELECT g, CASE WHEN is_new THEN 'insert' ELSE 'update_after' END AS change_type, trade_id, r FROM pairs WHERE is_new OR r IS DISTINCT FROM before
+  UNION ALL SELECT g, 'update_before', trade_id, before FROM pairs WHERE NOT is_new AND r IS DISTINCT FROM before
+)
+SELECT compacted_batch, change_type, trade_id, r.s AS symbol, r.p AS price, r.v AS volume, r.t AS trade_time FROM changes JOIN ends USING (g)"""
+# Ranks only grow and the newest time never falls, so the rules applied once at the end keep what repeated runs keep.
+KEYED_RETENTION_APPLIED_SQL = f"""WITH {_VERSIONS_CTE},
+vers AS (SELECT batch_id, max(committed_at) OVER (ORDER BY batch_id) AS committed_at,
+           row_number() OVER (ORDER BY batch_id DESC) AS rank FROM batch_order WHERE query_name = 'trades_to_keyed'),
+firsts AS (SELECT trade_id, min(batch_id) AS b FROM in_batch WHERE query_name = 'trades_to_keyed' AND trade_id IS NOT NULL GROUP BY trade_id)
+SELECT batch_id, committed_at, (SELECT count(*) FROM firsts WHERE b <= batch_id) AS rows
+FROM vers WHERE rank <= 5 OR (rank <= 20 AND committed_at >= (SELECT max(committed_at) FROM vers) - INTERVAL 1 HOUR)"""
 COMMITTED_BATCHES_SQL = """SELECT query_name, batch_id, min(committed_at) AS committed_at,
   CAST(count(DISTINCT attempt) AS INTEGER) AS attempts,
   (SELECT sum(span) FROM (SELECT max(end_offset - start_offset) AS span FROM batch_offsets p

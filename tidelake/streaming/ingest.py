@@ -26,6 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tidelake.functions.decode import TRADE_DDL, TRADE_FIELDS, decode_trades
 from tidelake.operators.table import Table, latest_rows
 from tidelake.sources.log import RECORD_KEY
+from tidelake.streaming.upkeep import COMPACT_EVERY, upkeep
 
 APPEND_JOB = "trades_to_append"
 KEYED_JOB = "trades_to_keyed"
@@ -119,13 +120,22 @@ def start_append_ingest(log: DataFrame, table: Table, checkpoint: str,
             .start())
 
 
-def start_keyed_ingest(log: DataFrame, table: Table, checkpoint: str,
-                       trigger: dict | None = None, job: str = KEYED_JOB) -> StreamingQuery:
-    """Start the keyed job over a streaming log DataFrame."""
+def start_keyed_ingest(log: DataFrame, table: Table, checkpoint: str, trigger: dict | None = None, job: str = KEYED_JOB,
+                       changelog: Table | None = None, compact_every: int = COMPACT_EVERY) -> StreamingQuery:
+    """Start the keyed job over a streaming log DataFrame.
+
+    With a ``changelog`` table, retention runs after each batch and a full
+    compaction, which publishes its row changes there, after every ``compact_every``.
+    """
+    def commit(batch: DataFrame, batch_id: int) -> None:
+        upsert_batch(table, batch, batch_id, _job_run(job, batch))
+        if changelog is not None:
+            upkeep(table, changelog, compact_every)
+
     return (decoded_stream(log).writeStream
             .queryName(f"{job}_{abs(hash(table.root)) % 10**8}")
             .option("checkpointLocation", checkpoint)
-            .foreachBatch(lambda df, bid: upsert_batch(table, df, bid, _job_run(job, df)))
+            .foreachBatch(commit)
             .trigger(**(trigger or DEFAULT_TRIGGER))
             .start())
 
