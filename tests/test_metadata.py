@@ -1,6 +1,7 @@
 import datetime as dt
 import random
 
+from tidelake.operators import lineage
 from tidelake.operators import metadata as md
 
 # Snapshot logs and manifest entries here are made up for the test.
@@ -55,3 +56,40 @@ def test_live_files_follow_adds_and_deletes(spark):
         if 2 in a:
             expected.add((s, "f2"))
     assert got == expected
+
+
+def test_totals_and_expiry_match_brute_force(spark):
+    rnd = random.Random(3)
+    snaps, parent = _chain_forest(spark, n=50, seed=4)
+    entries = [(f"f{rnd.randint(0, 25)}", rnd.choice(["ADDED", "ADDED", "DELETED"]), rnd.randint(1, 52)) for _ in range(160)]
+    size = lambda path: int(path[1:]) + 1
+    table = spark.createDataFrame([(f, status, s, "t", size(f)) for f, status, s in entries],
+                                  "file_path string, status string, snapshot_id long, table_name string, record_count long")
+
+    def live(s):
+        lineage_ = set()
+        while s in parent:
+            lineage_.add(s)
+            s = parent[s]
+        return ({f for f, status, at in entries if status == "ADDED" and at in lineage_}
+                - {f for f, status, at in entries if status == "DELETED" and at in lineage_})
+
+    totals = {r.snapshot_id: (r.total_files, r.total_records) for r in lineage.snapshot_totals(snaps, table).collect()}
+    assert totals == {s: (len(live(s)), sum(map(size, live(s)))) for s in parent}
+    heads = spark.createDataFrame([("t", 7, dt.datetime(2026, 4, 1))], "table_name string, snapshot_id long, made_current_at timestamp")
+    plan = lineage.expire_plan(snaps, heads, table, dt.datetime(2026, 3, 1, 0, 40)).collect()
+    gone = {s for s in parent if s < 40 and s != 7}
+    assert {r.snapshot_id for r in plan if r.kind == "snapshot"} == gone
+    assert {r.file_path for r in plan if r.kind == "data_file"} == (
+        set().union(*map(live, gone)) - set().union(*[live(s) for s in parent if s not in gone]))
+
+
+def test_totals_pair_no_snapshot_with_its_ancestors(spark):
+    n = 300  # one chain: all pairs would be 45,150 rows
+    snaps = spark.range(1, n + 1).selectExpr(
+        "id AS snapshot_id", "'t' AS table_name", "CASE WHEN id > 1 THEN id - 1 END AS parent_id", "'append' AS operation",
+        "timestamp_seconds(id) AS committed_at", "map() AS summary")
+    walk = lineage.tree_walk(snaps)
+    entries = snaps.selectExpr("concat('f', snapshot_id) AS file_path", "'ADDED' AS status", "snapshot_id", "table_name", "1L AS record_count")
+    assert walk.count() == lineage.live_stretches(entries, walk).count() == n
+    assert {r.snapshot_id: r.total_files for r in lineage.snapshot_totals(snaps, entries).collect()} == {i: i for i in range(1, n + 1)}

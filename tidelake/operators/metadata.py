@@ -43,12 +43,12 @@ def ancestor_pairs(snapshots: DataFrame, starts: DataFrame) -> DataFrame:
              .select("start_id", F.col("start_id").alias("node"))).checkpoint()
     for _ in range(MAX_ROUNDS):
         if jumps.isEmpty():
-            break
+            return reach.select("start_id", F.col("node").alias("ancestor_id"))
         moved = reach.join(jumps, "node").select("start_id", F.col("up").alias("node"))
         reach = reach.unionByName(moved).checkpoint()
         jumps = (jumps.alias("a").join(jumps.alias("b"), F.col("a.up") == F.col("b.node"))
                  .select(F.col("a.node").alias("node"), F.col("b.up").alias("up"))).checkpoint()
-    return reach.select("start_id", F.col("node").alias("ancestor_id"))
+    raise ValueError("the snapshots' parents form a circle")
 
 
 def distinct_entries(entries: DataFrame) -> DataFrame:
@@ -83,28 +83,6 @@ def partition_stats(files: DataFrame, by: list) -> DataFrame:
                                   F.sum("file_size_in_bytes").alias("bytes"))
 
 
-def snapshot_totals(snapshots: DataFrame, entries: DataFrame) -> DataFrame:
-    """Per snapshot: added, deleted and live file counts and record totals."""
-    e = distinct_entries(entries)
-    own_added = (e.where(F.col("status") == "ADDED").dropDuplicates(["snapshot_id", "file_path"])
-                 .groupBy("snapshot_id").agg(F.count(F.lit(1)).alias("added_files"),
-                                             F.sum("record_count").alias("added_records")))
-    own_deleted = (e.where(F.col("status") == "DELETED").groupBy("snapshot_id")
-                   .agg(F.count_distinct("file_path").alias("deleted_files")))
-    starts = snapshots.select(F.col("snapshot_id").alias("start_id"))
-    live = live_files(entries, ancestor_pairs(snapshots, starts))
-    totals = live.groupBy(F.col("start_id").alias("snapshot_id")).agg(
-        F.count(F.lit(1)).alias("total_files"), F.sum("record_count").alias("total_records"))
-    return (snapshots.join(own_added, "snapshot_id", "left").join(own_deleted, "snapshot_id", "left")
-            .join(totals, "snapshot_id", "left")
-            .select("snapshot_id", "table_name", "parent_id", "operation", "committed_at", "summary",
-                    F.coalesce("added_files", F.lit(0)).alias("added_files"),
-                    F.coalesce("deleted_files", F.lit(0)).alias("deleted_files"),
-                    F.coalesce("added_records", F.lit(0)).alias("added_records"),
-                    F.coalesce("total_files", F.lit(0)).alias("total_files"),
-                    F.coalesce("total_records", F.lit(0)).alias("total_records")))
-
-
 def newest_first(snapshots: DataFrame) -> DataFrame:
     """Snapshots numbered per table from 1, newest commit first (ties: larger id first)."""
     w = Window.partitionBy("table_name").orderBy(F.col("committed_at").desc(), F.col("snapshot_id").desc())
@@ -149,26 +127,6 @@ def write_sets(snapshots: DataFrame, heads: DataFrame, entries: DataFrame) -> Da
                     F.coalesce("deleted_files", F.lit(0)).alias("deleted_files")))
 
 
-def expire_plan(snapshots: DataFrame, heads: DataFrame, entries: DataFrame, before) -> DataFrame:
-    """Snapshots committed before ``before`` (never a current one) and the files only they keep alive."""
-    cur = current_snapshots(heads).select(F.col("snapshot_id").alias("_cur"))
-    marked = (snapshots.join(cur, F.col("snapshot_id") == F.col("_cur"), "left")
-              .withColumn("expired", (F.col("committed_at") < F.lit(before)) & F.col("_cur").isNull()))
-    starts = snapshots.select(F.col("snapshot_id").alias("start_id"))
-    live = live_files(entries, ancestor_pairs(snapshots, starts))
-    flagged = live.join(marked.select(F.col("snapshot_id").alias("start_id"), "expired"), "start_id")
-    per_file = flagged.groupBy("table_name", "file_path").agg(
-        F.max(F.col("expired").cast("int")).alias("_in_expired"),
-        F.min(F.col("expired").cast("int")).alias("_all_expired"))
-    files = (per_file.where((F.col("_in_expired") == 1) & (F.col("_all_expired") == 1))
-             .select("table_name", F.lit("data_file").alias("kind"),
-                     F.lit(None).cast("bigint").alias("snapshot_id"), "file_path"))
-    snaps = (marked.where("expired")
-             .select("table_name", F.lit("snapshot").alias("kind"), "snapshot_id",
-                     F.lit(None).cast("string").alias("file_path")))
-    return snaps.unionByName(files)
-
-
 def normalize_scheme(path_col):
     """s3a:// and s3n:// read as s3://."""
     return F.regexp_replace(path_col, r"^s3[an]://", "s3://")

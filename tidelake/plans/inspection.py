@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
+from tidelake.operators import lineage
 from tidelake.operators import metadata as md
 from tidelake.operators.maintenance import retention_plan
 from tidelake.operators.ordering import global_index
@@ -33,7 +34,7 @@ def order_by(spark: SparkSession, data_dir: str) -> DataFrame:
 def table_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every snapshot with its own and its live file and record totals."""
     snaps, _, entries = _meta(spark, data_dir)
-    return md.snapshot_totals(snaps, entries)
+    return lineage.snapshot_totals(snaps, entries)
 
 
 def table_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,7 +109,7 @@ def compaction_candidates(spark: SparkSession, data_dir: str, target: int = TARG
 
 def expire_snapshots(spark: SparkSession, data_dir: str, before: _dt.datetime = EXPIRE_BEFORE) -> DataFrame:
     """Snapshots older than ``before`` and the data files only they use."""
-    return md.expire_plan(*_meta(spark, data_dir), before)
+    return lineage.expire_plan(*_meta(spark, data_dir), before)
 
 
 def retain_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
