@@ -29,22 +29,26 @@ def compact_files(table: Table, target_bytes: int = TARGET_FILE_BYTES,
                   max_records_per_file: int | None = None) -> int | None:
     """Merge the writes made of small files into one new write, as a 'replace' version.
 
-    A write is rewritten when its live files average under 75% of the
-    target size.  Rows are re-distributed by partition, so each partition
-    gets few files; the rows themselves are unchanged.  Returns the new
-    version, or None when nothing is small.
+    A file is small below 75% of the target size.  A write is rewritten when
+    its live files are small on average and a partition folder holds one of
+    them together with another small file.  Rows are re-distributed by
+    partition, so each partition gets few files; the rows themselves are
+    unchanged.  Returns the new version, or None when there is nothing to merge.
     """
-    files = live_files(table).groupBy("_spec", "_write").agg(
-        F.count(F.lit(1)).alias("files"), F.sum("file_size").alias("bytes"))
-    small = [(r["_spec"], r["_write"]) for r in
-             files.where(F.col("bytes") / F.col("files") < 0.75 * target_bytes).collect()]
+    small_size = 0.75 * target_bytes
+    files = live_files(table).withColumn("_folder", F.regexp_extract("file_path", "/write=[^/]+/(.*/)?[^/]+$", 1))
+    is_small = F.col("file_size") < small_size
+    neighbours = F.count(F.when(is_small, 1)).over(Window.partitionBy("_spec", "_folder"))
+    writes = (files.withColumn("_crowded", is_small & (neighbours > 1)).groupBy("_spec", "_write")
+              .agg(F.avg("file_size").alias("_size"), F.max("_crowded").alias("_crowded")))
+    small = [(r["_spec"], r["_write"]) for r in writes.where((F.col("_size") < small_size) & F.col("_crowded")).collect()]
     if not small:
         return None
     live = {(s, w): u for s, w, u in table.live_writes()}
     rows = table.scan(hidden=True)
     chosen = F.lit(False)
-    for s, w in small:
-        chosen = chosen | ((F.col("_spec") == s) & (F.col("_write") == w))
+    for spec_id in {s for s, _ in small}:
+        chosen = chosen | ((F.col("_spec") == spec_id) & F.col("_write").isin([w for s, w in small if s == spec_id]))
     layout = table.layout()
     keep = [f["name"] for f in layout.fields] + [F.col(f"_o{i + 1}").alias(o["name"])
                                                  for i, o in enumerate(layout.order)]

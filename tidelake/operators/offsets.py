@@ -70,18 +70,18 @@ def consumer_lag(log: DataFrame, offsets: DataFrame) -> DataFrame:
 
 
 def assign_batches(records: DataFrame, ranges: DataFrame,
-                   bucket_width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
+                   bucket_width: int = DEFAULT_BUCKET_WIDTH, keep: tuple[str, ...] = ()) -> DataFrame:
     """Tag each record with the batch whose [start, end) range holds its offset.
 
     Ranges are exploded over fixed-width offset buckets and joined on
     (topic, partition, bucket), then checked exactly.  Records outside every
-    range get no row.
+    range get no row.  ``keep`` names further columns of the ranges to carry.
     """
     exploded = (ranges.where(F.col("end_offset") > F.col("start_offset"))
                 .withColumn("_bucket", F.explode(F.sequence(
                     F.floor(F.col("start_offset") / bucket_width).cast("bigint"),
                     F.floor((F.col("end_offset") - 1) / bucket_width).cast("bigint"))))
-                .select("topic", "partition", "_bucket", "batch_id", "start_offset", "end_offset"))
+                .select("topic", "partition", "_bucket", "batch_id", "start_offset", "end_offset", *keep))
     tagged = records.withColumn("_bucket", F.floor(F.col("offset") / bucket_width).cast("bigint"))
     return (tagged.join(exploded, ["topic", "partition", "_bucket"])
             .where((F.col("offset") >= F.col("start_offset")) & (F.col("offset") < F.col("end_offset")))

@@ -20,9 +20,10 @@ from tidelake.functions.decode import TRADE_FIELDS, decode_trades
 from tidelake.operators import keyed as keyed_ops
 from tidelake.operators import maintenance
 from tidelake.operators.offsets import assign_batches, committed_ranges
-from tidelake.operators.table import Table
+from tidelake.operators.reconcile import differing_rows, exact_percentile
+from tidelake.operators.table import Table, latest_rows
 from tidelake.plans.common import COMMITTED_RANGES_CTE, DECODED_TRADES_CTE, read_raw, records
-from tidelake.session import fresh_dir
+from tidelake.session import fresh_dir, shared_dir
 from tidelake.streaming.ingest import (APPEND_JOB, KEYED_JOB, create_append_table, create_keyed_table,
                                        upsert_batch)
 from tidelake.streaming.upkeep import create_changelog, replay_batches
@@ -258,6 +259,37 @@ def keyed_retention_applied(spark: SparkSession, data_dir: str) -> DataFrame:
             .agg(F.coalesce(F.sum("n"), F.lit(0)).alias("rows")))
 
 
+def commit_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per job and day: how long log records waited until the batch that holds them was committed."""
+    offsets = read_raw(spark, data_dir, "batch_offsets")
+    recs = records(spark, data_dir).select("topic", "partition", "offset", "timestamp")
+    held = assign_batches(recs, committed_ranges(offsets), keep=("query_name", "committed_at"))
+    first = held.groupBy("query_name", "topic", "partition", "offset", "timestamp").agg(F.min(F.struct("batch_id", "committed_at")).alias("b"))
+    day, micros = F.to_date(F.to_utc_timestamp(F.col("timestamp"), F.current_timezone())), F.unix_micros
+    waits = first.select("query_name", day.alias("day"), (micros(F.col("b.committed_at")) - micros("timestamp")).alias("wait")).checkpoint()
+    known = waits.groupBy("query_name", "day").agg(F.count("*").alias("committed"), F.max("wait").alias("max_us"),
+                                                   F.count(F.when(F.col("wait") > 60_000_000, 1)).alias("over_minute"))
+    known = known.join(exact_percentile(waits, ["query_name", "day"], "wait", 99), ["query_name", "day"], "left")
+    jobs = [r.query_name for r in offsets.select("query_name").distinct().collect()]
+    days = recs.groupBy(day.alias("day")).agg(F.count("*").alias("records"))
+    return (days.withColumn("query_name", F.explode(F.array(*[F.lit(j) for j in jobs]).cast("array<string>")))
+            .join(known, ["query_name", "day"], "left")
+            .select("query_name", "day", F.coalesce("committed", F.lit(0)).alias("committed"),
+                    (F.col("records") - F.coalesce("committed", F.lit(0))).alias("pending"), F.col("percentile").alias("p99_us"), "max_us",
+                    F.coalesce("over_minute", F.lit(0)).alias("over_minute")))
+
+
+def reconcile_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trades on which the append table and the keyed table disagree, each as committed so far."""
+    def latest(job: str) -> DataFrame:
+        rows = batch_records(spark, data_dir, job).where(F.col("trade_id").isNotNull())
+        return latest_rows(rows, ["trade_id"], ["timestamp", "partition", "offset"]).select(*TRADE_FIELDS).checkpoint()
+
+    shared_dir(spark)
+    return (differing_rows(latest(APPEND_JOB), latest(KEYED_JOB), "trade_id")
+            .withColumnsRenamed({"left_row": "append_row", "right_row": "keyed_row"}))
+
+
 def upsert_rows(spark: SparkSession, data_dir: str, batch: int | None = None) -> DataFrame:
     """Version ``batch`` of the keyed table, then batch+1 upserted as one commit."""
     batches = [b for b, _ in batch_list(spark, data_dir, KEYED_JOB)]
@@ -384,6 +416,35 @@ vers AS (SELECT batch_id, max(committed_at) OVER (ORDER BY batch_id) AS committe
 firsts AS (SELECT trade_id, min(batch_id) AS b FROM in_batch WHERE query_name = 'trades_to_keyed' AND trade_id IS NOT NULL GROUP BY trade_id)
 SELECT batch_id, committed_at, (SELECT count(*) FROM firsts WHERE b <= batch_id) AS rows
 FROM vers WHERE rank <= 5 OR (rank <= 20 AND committed_at >= (SELECT max(committed_at) FROM vers) - INTERVAL 1 HOUR)"""
+COMMIT_LATENCY_SQL = f"""WITH {_VERSIONS_CTE},
+held AS (
+  SELECT r.query_name, c.topic, c."partition", c."offset", c."timestamp", arg_min(r.committed_at, r.batch_id) AS committed_at
+  FROM recs c JOIN batch_ranges r ON c.topic = r.topic AND c."partition" = r."partition" AND c."offset" >= r.start_offset AND c."offset" < r.end_offset
+  GROUP BY ALL
+),
+waits AS (SELECT query_name, CAST("timestamp" AS DATE) AS day, epoch_us(committed_at) - epoch_us("timestamp") AS w FROM held),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY query_name, day ORDER BY w) AS i, count(*) OVER (PARTITION BY query_name, day) AS n FROM waits),
+known AS (
+  SELECT query_name, day, count(*) AS committed, min(CASE WHEN 100 * i >= 99 * n THEN w END) AS p99_us, max(w) AS max_us,
+    count(CASE WHEN w > 60000000 THEN 1 END) AS over_minute
+  FROM ranked GROUP BY query_name, day
+),
+days AS (SELECT query_name, CAST("timestamp" AS DATE) AS day, count(*) AS n FROM recs, (SELECT DISTINCT query_name FROM batch_offsets) GROUP BY ALL)
+SELECT d.query_name, d.day, coalesce(committed, 0) AS committed, d.n - coalesce(committed, 0) AS pending, p99_us, max_us, coalesce(over_minute, 0) AS over_minute
+FROM days d LEFT JOIN known k ON d.query_name = k.query_name AND d.day = k.day"""
+RECONCILE_TABLES_SQL = f"""WITH {_VERSIONS_CTE},
+latest AS (
+  SELECT query_name, trade_id, {{'symbol': symbol, 'price': price, 'volume': volume, 'trade_time': trade_time}} AS r FROM (
+    SELECT *, row_number() OVER (PARTITION BY query_name, trade_id ORDER BY "timestamp" DESC, "partition" DESC, "offset" DESC) AS _rn
+    FROM in_batch WHERE trade_id IS NOT NULL)
+  WHERE _rn = 1
+),
+a AS (SELECT trade_id, r FROM latest WHERE query_name = 'trades_to_append'),
+k AS (SELECT trade_id, r FROM latest WHERE query_name = 'trades_to_keyed')
+SELECT coalesce(a.trade_id, k.trade_id) AS trade_id,
+  CASE WHEN k.trade_id IS NULL THEN 'missing' WHEN a.trade_id IS NULL THEN 'extra' ELSE 'different' END AS status, a.r AS append_row, k.r AS keyed_row
+FROM a FULL OUTER JOIN k ON a.trade_id = k.trade_id
+WHERE a.trade_id IS NULL OR k.trade_id IS NULL OR a.r IS DISTINCT FROM k.r"""
 COMMITTED_BATCHES_SQL = """SELECT query_name, batch_id, min(committed_at) AS committed_at,
   CAST(count(DISTINCT attempt) AS INTEGER) AS attempts,
   (SELECT sum(span) FROM (SELECT max(end_offset - start_offset) AS span FROM batch_offsets p
