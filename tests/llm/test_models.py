@@ -64,6 +64,20 @@ def test_vector_search_finds_what_brute_force_finds(spark):
     assert hits / (75 * 20) >= 0.9
 
 
+@pytest.mark.parametrize("clusters, size", [(10, 240), (5, 1000), (40, 60)])
+@pytest.mark.parametrize("unit", [False, True])
+def test_searches_find_their_way_into_separate_clusters(clusters, size, unit):
+    rng = np.random.default_rng(clusters)
+    points = (np.repeat(rng.normal(size=(clusters, 32)) * 4, size, 0) + rng.normal(size=(clusters * size, 32))).astype(np.float32)
+    if unit:
+        points /= np.linalg.norm(points, axis=1, keepdims=True)
+    edges, entries = vector_search.build_graph(points)
+    queries = points[::20]
+    met = vector_search.beam_search(points, edges, entries, queries, vector_search.BEAM)[:, :20]
+    best = np.argsort(-(queries @ points.T), axis=1)[:, :20]
+    assert np.mean([len(set(a) & set(b)) / 20 for a, b in zip(met.tolist(), best.tolist())]) >= 0.9
+
+
 def test_vector_search_of_an_empty_table(spark):
     table = spark.createDataFrame([], "vec_id long, embedding array<float>")
     assert vector_search.nearest_vectors(table, F.lit(True)).collect() == []

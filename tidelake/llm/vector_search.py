@@ -30,17 +30,26 @@ SHARD_ROWS, QUERY_ROWS = 5000, 1000
 #: Edges of a node, beam width, and how much farther than a nearer neighbour a covered one may be.
 DEGREE, BEAM, RELAXED = 24, 64, 1.2
 AT_A_TIME = 256
+#: Nodes of a graph that a search compares first, and how many of them it starts from.  They lead into separate clusters.
+ENTRIES, STARTS = 256, 4
 
 
-def beam_search(points: np.ndarray, edges: np.ndarray, start: int, queries: np.ndarray, beam: int) -> np.ndarray:
-    """The ``beam`` nodes with the largest inner product that each query meets; -1 where there are fewer."""
+def beam_search(points: np.ndarray, edges: np.ndarray, entries: np.ndarray, queries: np.ndarray, beam: int) -> np.ndarray:
+    """The ``beam`` nodes with the largest inner product that each query meets; -1 where there are fewer.
+
+    Each search starts from the best of the nodes ``entries``.
+    """
     n, rows = len(queries), np.arange(len(queries))[:, None]
     seen = np.zeros((n, len(points) + 1), bool)  # the last column takes missing edges
-    seen[:, [start, -1]] = True
+    nearness = queries @ points[entries].T
+    starts = np.argsort(-nearness, axis=1)[:, :min(STARTS, beam)]
+    first = starts.shape[1]
+    seen[rows, entries[starts]] = True
+    seen[:, -1] = True
     found = np.full((n, beam), -1)
     score = np.full((n, beam), -np.inf, np.float32)
     done = np.ones((n, beam), bool)
-    found[:, 0], score[:, 0], done[:, 0] = start, queries @ points[start], False
+    found[:, :first], score[:, :first], done[:, :first] = entries[starts], np.take_along_axis(nearness, starts, 1), False
     active = np.arange(n)
     while len(active):
         next_at = np.where(done[active], -np.inf, score[active]).argmax(1)
@@ -84,18 +93,18 @@ def robust_prune(points: np.ndarray, nodes: np.ndarray, candidates: np.ndarray,
     return out
 
 
-def build_graph(vectors: np.ndarray) -> tuple[np.ndarray, int]:
-    """Edges (node, DEGREE) and the node where searches start."""
+def build_graph(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Edges (node, DEGREE) and the nodes where searches may start."""
     n = len(vectors)
     # One more dimension gives all points the same length, so that near means a large inner product.
     squares = (vectors ** 2).sum(1)
     points = np.concatenate([vectors, np.sqrt(np.maximum(squares.max() - squares, 0))[:, None]], 1).astype(np.float32)
-    start = int(((points - points.mean(0)) ** 2).sum(1).argmin())
     rng = np.random.default_rng(3)
+    entries = rng.permutation(n)[:ENTRIES]
     edges = rng.integers(0, n, (n, DEGREE))
     for relaxed in (1.0, RELAXED):
         for part in np.array_split(rng.permutation(n), -(-n // AT_A_TIME)):
-            met = beam_search(points, edges, start, points[part], BEAM)
+            met = beam_search(points, edges, entries, points[part], BEAM)
             edges[part] = robust_prune(points, part, np.concatenate([met, edges[part]], 1), relaxed)
         # Edges lead back as well: each node chooses among those it has and those that point at it.
         source, target = np.repeat(np.arange(n), DEGREE), edges.reshape(-1)
@@ -107,7 +116,7 @@ def build_graph(vectors: np.ndarray) -> tuple[np.ndarray, int]:
         back[target[place < 2 * DEGREE], place[place < 2 * DEGREE]] = source[place < 2 * DEGREE]
         for part in np.array_split(np.arange(n), -(-n // AT_A_TIME)):
             edges[part] = robust_prune(points, part, np.concatenate([edges[part], back[part]], 1), relaxed)
-    return edges, start
+    return edges, entries
 
 
 def usable(vector: Column) -> Column:
@@ -136,12 +145,12 @@ def nearest_vectors(vectors: DataFrame, queries: Column, k: int = NEIGHBOURS) ->
 
     def index(key: tuple, part: pd.DataFrame) -> pd.DataFrame:
         points = np.stack(part["embedding"]).astype(np.float32)
-        edges, start = build_graph(points)
-        return pd.DataFrame({"shard": key, "start": [start], "nodes": [part["node"].to_numpy(np.int64).tobytes()],
+        edges, entries = build_graph(points)
+        return pd.DataFrame({"shard": key, "entries": [entries.tobytes()], "nodes": [part["node"].to_numpy(np.int64).tobytes()],
                              "points": [points.tobytes()], "edges": [edges.astype(np.int32).tobytes()]})
 
     graphs = written(nodes.select(shard.alias("shard"), "node", "embedding").groupBy("shard")
-                     .applyInPandas(index, "shard string, start int, nodes binary, points binary, edges binary"), "graphs")
+                     .applyInPandas(index, "shard string, entries binary, nodes binary, points binary, edges binary"), "graphs")
 
     # Equal queries search once.  A block of queries meets each shard of its vectors' length.
     n_blocks = -(-asked.count() // QUERY_ROWS) or 1
@@ -158,9 +167,10 @@ def nearest_vectors(vectors: DataFrame, queries: Column, k: int = NEIGHBOURS) ->
         nodes = np.frombuffer(g["nodes"], np.int64)
         points = np.frombuffer(g["points"], np.float32).reshape(len(nodes), -1)
         edges = np.frombuffer(g["edges"], np.int32).reshape(len(nodes), -1)
+        entries = np.frombuffer(g["entries"], np.int64)
         wanted, ids = np.stack(part["embedding"]).astype(np.float32), part["asked"].to_numpy()
         for i in range(0, len(ids), AT_A_TIME):
-            met = beam_search(points, edges, int(g["start"]), wanted[i:i + AT_A_TIME], max(BEAM, 2 * k))[:, :k + 1]
+            met = beam_search(points, edges, entries, wanted[i:i + AT_A_TIME], max(BEAM, 2 * k))[:, :k + 1]
             exact = np.einsum("qkd,qd->qk", points[met].astype(np.float64), wanted[i:i + AT_A_TIME].astype(np.float64))
             row, column = np.nonzero(met >= 0)
             found.append(pd.DataFrame({"asked": ids[i + row], "node": nodes[met[row, column]], "near": exact[row, column]}))
