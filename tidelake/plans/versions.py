@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidelake.functions.decode import TRADE_FIELDS, decode_trades
+from tidelake.functions.decode import TRADE_DDL, TRADE_FIELDS, decode_trades
 from tidelake.operators import keyed as keyed_ops
 from tidelake.operators import maintenance
 from tidelake.operators.offsets import assign_batches, committed_ranges
@@ -24,7 +24,7 @@ from tidelake.operators.reconcile import differing_rows, exact_percentile
 from tidelake.operators.table import Table, latest_rows
 from tidelake.plans.common import COMMITTED_RANGES_CTE, DECODED_TRADES_CTE, read_raw, records
 from tidelake.session import fresh_dir, shared_dir
-from tidelake.streaming.ingest import (APPEND_JOB, KEYED_JOB, create_append_table, create_keyed_table,
+from tidelake.streaming.ingest import (APPEND_JOB, KEYED_BUCKETS, KEYED_JOB, KEYED_ORDER, create_append_table, create_keyed_table,
                                        upsert_batch)
 from tidelake.streaming.upkeep import create_changelog, replay_batches
 
@@ -240,7 +240,9 @@ def ingest_keyed_changelog(spark: SparkSession, data_dir: str, compact_every: in
     tenth of them) and after the last.
     """
     rows, batches = _keyed_history(spark, data_dir)
-    table = create_keyed_table(spark, fresh_dir(spark, "keyed-ingest"))
+    # Buckets alone: every compaction writes all folders anew, which a level by symbol would multiply.
+    table = Table.create(spark, fresh_dir(spark, "keyed-ingest"), TRADE_DDL, partition_by=[("trade_id", KEYED_BUCKETS)],
+                         key=["trade_id"], order=KEYED_ORDER)
     changelog = create_changelog(spark, fresh_dir(spark, "keyed-ingest-changelog"))
     replay_batches(table, rows, batches, KEYED_JOB, changelog, compact_every or max(1, -(-len(batches) // 10)))
     return changelog.read()
