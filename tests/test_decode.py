@@ -67,3 +67,8 @@ def test_encode_round_trip(spark):
     assert sorted(decoded.collect()) == sorted(again.collect())
     sample = encoded.where("offset = 0").first().value.decode()
     assert '"trade_time":"2026-01-20T10:00:00.123000"' in sample
+
+
+def test_repeated_field_names_keep_the_last_value(spark):
+    log = spark.createDataFrame([(bytearray(b'{"trade_id":"a","trade_id":"b","price":1}'), 0)], "value binary, offset long")
+    assert [(r.trade_id, r.price) for r in decode_trades(log, keep=["offset"]).collect()] == [("b", 1.0)]

@@ -1,8 +1,10 @@
+import datetime as dt
 import random
 
 from pyspark.sql import functions as F
 
 from tidelake.operators.ordering import global_index, running_max_before
+from tidelake.plans.messages import late_trades
 
 # Rows here are random, made up for the test.
 
@@ -35,3 +37,15 @@ def test_running_max_with_one_hot_key(spark):
     got = running_max_before(df, ["k", "t"], "v", "m", partitions=4).where("k = 2 AND t = 0").first()
     assert got.m == 96
     assert running_max_before(df, ["k", "t"], "v", "m").where(F.col("m").isNull()).count() == 1
+
+
+def test_late_trades_of_any_year(spark):
+    at = lambda year, second=0: dt.datetime(year, 12, 31, 23, 59, second)
+    times = [at(2025, 30), at(2025, 25), at(2025, 24), at(9999, 7), None, at(2025, 40), at(1, 1)]
+    data = [(dt.datetime(2026, 1, 1, 0, i), 0, i, f"t{i}", "INFY", t) for i, t in enumerate(times)]
+    trades = spark.createDataFrame(data, "timestamp timestamp, partition int, offset long, trade_id string, "
+                                         "symbol string, trade_time timestamp_ntz")
+    got = {r.offset: (r.trade_time, r.watermark, r.lateness_ms) for r in late_trades(trades).collect()}
+    assert got[2] == (at(2025, 24), at(2025, 25), 1000)
+    assert set(got) == {2, 5, 6}
+    assert got[5][:2] == (at(2025, 40), at(9999, 2)) and got[6][0] == at(1, 1)

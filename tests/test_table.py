@@ -101,12 +101,19 @@ def test_partition_evolution_keeps_rows_and_prunes(spark):
 
 def test_exact_partition_values(spark):
     table = create_append_table(spark, fresh_dir(spark, "e"))
-    odd = ["", " ABC ", "abc", "a/b=c%", "\u0001x", "\u0000y", None]
+    odd = ["", " ABC ", "abc", "a/b=c%", "\u0001x", "\u0000y", None, "__HIVE_DEFAULT_PARTITION__", "0700",
+           "L" * 300, "L" * 301, "\u0004\u0001", "%" * 80, "\u00e9" * 50]
     table.append(rows(spark, [(str(i), s, 1.0, 1, None) for i, s in enumerate(odd)]))
     got = sorted((r.trade_id, r.symbol) for r in table.read().collect())
     assert got == sorted((str(i), s) for i, s in enumerate(odd))
     assert table.read().where(F.col("symbol") == "").count() == 1
     assert table.read().where(F.col("symbol") == " ABC ").count() == 1
+    assert [r.trade_id for r in Table(spark, table.root).read().where(F.col("symbol") == "L" * 301).collect()] == ["10"]
+    assert maintenance.live_files(table).count() == len(odd)
+    table.append(rows(spark, [("late", "abc", 2.0, 1, None)]))
+    assert table.read().where("symbol = 'abc'").count() == 2
+    copy = table.clone(fresh_dir(spark, "long-copy"))
+    assert copy.read().where(F.length("symbol") >= 300).count() == 2
 
 
 def test_uncommitted_write_is_invisible_and_replay_is_skipped(spark):
@@ -157,7 +164,7 @@ def test_compact_files_keeps_rows_and_versions(spark):
 
 def test_clone_and_adopt(spark):
     src = create_append_table(spark, fresh_dir(spark, "src"))
-    src.append(rows(spark, [("a", "INFY", 1.0, 1, None)]))
+    src.append(rows(spark, [("a", "0700", 1.0, 1, None)]))
     copy = src.clone(fresh_dir(spark, "copy"))
     copy.drop_column("trade_time")
     copy.append(rows(spark, [("b", "TCS", 2.0, 2, None)]).drop("trade_time"))
@@ -166,7 +173,9 @@ def test_clone_and_adopt(spark):
     folder = fresh_dir(spark, "bare")
     src.read().write.partitionBy("symbol").parquet(folder)
     adopted = Table.adopt(spark, fresh_dir(spark, "adopted"), folder, partition_by=["symbol"])
-    assert [r.trade_id for r in adopted.read().collect()] == ["a"]
+    assert [(r.trade_id, r.symbol) for r in adopted.read().collect()] == [("a", "0700")]
+    typed = Table.adopt(spark, fresh_dir(spark, "typed"), folder, partition_by=["symbol"], schema=TRADE_DDL)
+    assert [(r.symbol, r.volume) for r in typed.read().collect()] == [("0700", 1)]
     assert len(adopted.versions()) == 1
     again = Table.adopt(spark, adopted.root, folder, partition_by=["symbol"])
     assert len(again.versions()) == 1

@@ -11,6 +11,9 @@ such as ``{"a":1} junk`` would parse.  The object is therefore parsed inside
 two wrappers, ``{"k": <text>}`` and ``[<text>]``: text after the object breaks
 the first wrapper unless it starts with ``}``, and the second unless it
 starts with ``]``, so only a single complete object passes both.
+
+An object may name a field twice; its last value counts.  Spark takes that
+only under a setting of the session, which decoding switches on.
 """
 
 from __future__ import annotations
@@ -67,6 +70,7 @@ def with_decode_state(records: DataFrame, value: str = "value") -> DataFrame:
     is the message as a VARIANT object when it decodes.  Each message is
     parsed once; later steps reuse the parsed value.
     """
+    records.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     staged = records.select("*", *_parse_stage(F.col(value)))
     reason = _reason_from_stage(F.col(value))
     inner = F.call_function("variant_get", F.col("_wrapped"), F.lit("$.k"))

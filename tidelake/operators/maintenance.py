@@ -20,8 +20,7 @@ TARGET_FILE_BYTES = 512 * 1024 * 1024
 def live_files(table: Table, version: int | None = None) -> DataFrame:
     """Data files read by a version: path, size, record count, write and spec."""
     rows = table.scan(version, hidden=True)
-    return (rows.select(F.col("_metadata.file_path").alias("file_path"),
-                        F.col("_metadata.file_size").alias("file_size"), "_write", "_spec")
+    return (rows.select(F.col("_file").alias("file_path"), F.col("_file_size").alias("file_size"), "_write", "_spec")
             .groupBy("file_path", "file_size", "_write", "_spec").agg(F.count(F.lit(1)).alias("records")))
 
 

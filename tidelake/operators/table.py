@@ -19,6 +19,8 @@ Identity partition values live only in folder names and are read back from
 them, so a filter on such a column prunes folders.  String values are stored
 through a reversible encoding so that the empty string (which Spark would
 write as the NULL partition) and control characters keep their identity.
+Values too long for a folder name stand in the files, under a folder named by
+their hash; only writes that hold such values read them from there.
 
 A backfill of many commits is one Spark job: its rows carry a hidden
 ``_tag`` (the commit that added them) and each commit refers to the write
@@ -61,6 +63,7 @@ COMMIT_SCHEMA = T.StructType([
         T.StructField("spec_id", T.IntegerType()), T.StructField("write_id", T.StringType())])), True),
     T.StructField("expired", T.ArrayType(T.LongType()), True),
     T.StructField("summary", T.MapType(T.StringType(), T.StringType()), True),
+    T.StructField("erased", T.ArrayType(T.StringType()), True),  # data files no version reads any more
 ])
 
 LAYOUT_SCHEMA = T.StructType([
@@ -69,19 +72,26 @@ LAYOUT_SCHEMA = T.StructType([
 ])
 
 _ESC = "\u0001"
+_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+#: Marks folders named by a hash; no encoded value starts like this.
+_HASHED = _ESC + _ESC + "\u0004"
+#: Names of folders have at most 255 bytes, and a byte of a value takes up to three of them.
+_FOLDER_BYTES = 72
 
 
 def encode_partition_text(c: Column) -> Column:
-    """Reversible folder value for a string.
+    """Folder value for a string, reversible unless it is too long.
 
-    Spark writes '' as the NULL partition and cannot put U+0000 in a folder
-    name, so such values (and any containing the escape mark U+0001) are
-    stored as U+0001 followed by the value with U+0001 written as
-    U+0001 U+0002 and U+0000 as U+0001 U+0003.  Other values are unchanged.
+    Spark writes '' as the NULL partition, reads its name for that partition
+    as NULL and cannot put U+0000 in a folder name, so such values (and any
+    containing the escape mark U+0001) are stored as U+0001 followed by the
+    value with U+0001 written as U+0001 U+0002 and U+0000 as U+0001 U+0003.
+    Long values give a mark and their SHA-256.  Other values are unchanged.
     """
     body = F.replace(F.replace(c, F.lit(_ESC), F.lit(_ESC + "\u0002")), F.lit("\u0000"), F.lit(_ESC + "\u0003"))
-    special = (c == "") | c.contains(_ESC) | c.contains("\u0000")
-    return F.when(special, F.concat(F.lit(_ESC), body)).otherwise(c)
+    special = c.isin("", _NULL_FOLDER) | c.contains(_ESC) | c.contains("\u0000")
+    text = F.when(special, F.concat(F.lit(_ESC), body)).otherwise(c)
+    return F.when(F.octet_length(text) > _FOLDER_BYTES, F.concat(F.lit(_HASHED), F.sha2(c, 256))).otherwise(text)
 
 
 def decode_partition_text(c: Column) -> Column:
@@ -170,6 +180,7 @@ class Table:
         self._layouts: list[Layout] | None = None
         self._scans: dict[tuple, DataFrame] = {}
         self._staged: set[tuple[int, str]] = set()
+        self._with_long_texts: set[tuple[int, str]] = set()
         self.made: set[tuple[int, str]] = set()  # committed writes of this object, which it may delete again
 
     # ------------------------------------------------------------------ paths
@@ -362,7 +373,8 @@ class Table:
             if p.buckets is not None:
                 c = bucket_of(c.cast("string"), p.buckets)
             elif src["type"] == "string":
-                c = encode_partition_text(c)
+                text, c = c, encode_partition_text(c)
+                cols.append(F.when(c.startswith(_HASHED), text).alias(f"_long_{p.name}"))
             cols.append(c.alias(p.name))
             part_names.append(p.name)
         if write_col is not None:
@@ -415,8 +427,17 @@ class Table:
                 if n.startswith("write=")}
         staged = [(spec_id, w) for w in ([single] if single is not None else write_ids or []) if w in made]
         self._staged.update(staged)
+        self._with_long_texts.update(w for w in staged if self._has_hashed_folders(*w))
         return staged
 
+    def _has_hashed_folders(self, spec_id: int, write_id: str) -> bool:
+        mark = "".join(f"%{ord(c):02X}" for c in _HASHED)  # as Spark writes control characters in folder names
+        for depth, p in enumerate(self.spec(spec_id)):
+            fs, pattern = _hadoop_path(self.spark, f"{self.write_dir(spec_id, write_id)}/{'*/' * depth}{p.name}={mark}*")
+            if p.transform == "identity" and fs.globStatus(pattern):
+                return True
+        return False
+
     def commit_writes(self, operation: str, added: list[tuple[int, str]] = (),
                       removed: list[tuple[int, str]] = (), source: str | None = None,
                       source_batch: int | None = None, base_id: int | None = None,
@@ -442,10 +463,11 @@ class Table:
             rows.append((next_id, pid, s["operation"], when, s.get("source"), s.get("source_batch"),
                          schema_id, s.get("base_id"),
                          [{"spec_id": a[0], "write_id": a[1], "upto": a[2] if len(a) > 2 else None,
-                           "location": a[3] if len(a) > 3 else None, "naming": a[4] if len(a) > 4 else None}
+                           "location": a[3] if len(a) > 3 else None,
+                           "naming": a[4] if len(a) > 4 else "long" if (a[0], a[1]) in self._with_long_texts else None}
                           for a in s.get("added") or []],
                          [{"spec_id": a[0], "write_id": a[1]} for a in s.get("removed") or []],
-                         s.get("expired"), s.get("summary") or {}))
+                         s.get("expired"), s.get("summary") or {}, s.get("erased")))
             ids.append(next_id)
             if s["operation"] != "expire":
                 parent = next_id
@@ -494,6 +516,8 @@ class Table:
         for p in spec:
             src = all_fields[p.source_id]
             typ = T.IntegerType() if p.buckets is not None else T._parse_datatype_string(src["type"])
+            if naming == "long" and p.buckets is None:
+                read_fields.append(T.StructField(f"_long_{p.name}", T.StringType()))
             read_fields.append(T.StructField(p.name, typ))
         base = base or self.spec_dir(spec_id)
         paths = [base] if naming == "names" else [f"{base}/write={w}" for w, _ in writes]
@@ -509,20 +533,33 @@ class Table:
                 cond = cond | ((F.col("write") == w) & (F.col("_tag") <= u))
         if len(whole) != len(writes):
             df = df.where(cond)
-        cols = []
+        erased = [path for c in self.commits() for path in c["erased"] or []]
+        if erased:
+            df = df.where(~F.col("_metadata.file_path").isin(erased))
+        long_texts = {p.name for p in by_source.values() if naming == "long" and all_fields[p.source_id]["type"] == "string"}
+        cols, in_files = [], {}
         for f in layout.fields:
             p = by_source.get(f["id"])
             if p is None:
                 cols.append(F.col(phys(f["id"])).alias(f["name"]))
             elif f["type"] == "string" and naming != "names":
                 cols.append(decode_partition_text(F.col(p.name)).alias(f["name"]))
+                if p.name in long_texts:
+                    in_files[f["name"]] = F.when(F.col(p.name).startswith(_HASHED), F.col(f"_long_{p.name}")) \
+                        .otherwise(decode_partition_text(F.col(p.name))).alias(f["name"])
             else:
                 cols.append(F.col(p.name).alias(f["name"]))
         if hidden:
             cols += [F.col(f"_o{i + 1}") for i in range(len(lay0.order))]
             cols += [F.col("write").alias("_write"), F.lit(spec_id).alias("_spec"), F.col("_tag")]
+            cols += [F.col("_metadata.file_path").alias("_file"), F.col("_metadata.file_size").alias("_file_size")]
             cols += [F.col(p.name).alias(f"_part_{p.name}") for p in spec if p.buckets is not None]
-        return df.select(*cols)
+        if not long_texts:
+            return df.select(*cols)
+        # Two branches, so that filters on other values still prune folders.
+        hashed = reduce(lambda a, b: a | b, [F.coalesce(F.col(name).startswith(_HASHED), F.lit(False)) for name in sorted(long_texts)])
+        exact = [in_files.get(f["name"], c) for f, c in zip(layout.fields, cols)] + cols[len(layout.fields):]
+        return df.where(~hashed).select(*cols).union(df.where(hashed).select(*exact))
 
     def _empty(self, layout: Layout, hidden: bool) -> DataFrame:
         fields = list(layout.struct().fields)
@@ -530,7 +567,8 @@ class Table:
             for i, o in enumerate(self.layout().order):
                 fields.append(T.StructField(f"_o{i + 1}", T._parse_datatype_string(o["type"])))
             fields += [T.StructField("_write", T.StringType()), T.StructField("_spec", T.IntegerType()),
-                       T.StructField("_tag", T.LongType())]
+                       T.StructField("_tag", T.LongType()), T.StructField("_file", T.StringType()),
+                       T.StructField("_file_size", T.LongType())]
         return self.spark.createDataFrame([], T.StructType(fields))
 
     def scan(self, version: int | None = None, own_schema: bool = False,
@@ -578,6 +616,17 @@ class Table:
             parts.append(df)
         return reduce(lambda a, b: a.unionByName(b), parts)
 
+    def stored_rows(self, columns: list[str]) -> DataFrame:
+        """``columns`` (hidden ones too) of all rows in the table's own folders, whichever versions show them."""
+        parts = []
+        for folder in list_children(self.spark, self.data_dir):
+            spec_id = int(folder.removeprefix("spec="))
+            writes = [(w.removeprefix("write="), None) for w in list_children(self.spark, self.spec_dir(spec_id))
+                      if w.startswith("write=")]
+            if writes:
+                parts.append(self._scan_spec(spec_id, writes, self.layout(), hidden=True).select(*columns))
+        return reduce(lambda a, b: a.union(b), parts) if parts else self._empty(self.layout(), True).select(*columns)
+
     def _field_name(self, field_id: int) -> str:
         for lay in reversed(self.layouts()):
             for f in lay.fields:
@@ -635,21 +684,23 @@ class Table:
         return Table(self.spark, new_root)
 
     @classmethod
-    def adopt(cls, spark: SparkSession, root: str, folder: str,
-              partition_by: list[str] | None = None) -> "Table":
+    def adopt(cls, spark: SparkSession, root: str, folder: str, partition_by: list[str] | None = None,
+              schema: str | None = None) -> "Table":
         """Register a bare folder of Spark-written Parquet files as a table, without rewriting.
 
         Commit 1 holds the files as they are.  A folder that already is a
-        table root is opened unchanged.
+        table root is opened unchanged.  ``schema`` (DDL) states the columns'
+        types; without one the files tell them, and partition columns, whose
+        types folder names can't tell, are strings.
         """
         if cls.exists(spark, folder):
             return cls(spark, folder)
         if cls.exists(spark, root):
             return cls(spark, root)
-        found = spark.read.option("basePath", folder).parquet(folder)
         partition_by = partition_by or []
-        data_cols = [f for f in found.schema.fields if f.name not in partition_by]
-        part_cols = [found.schema[p] for p in partition_by]
+        found = T._parse_datatype_string(schema) if schema else spark.read.option("basePath", folder).parquet(folder).schema
+        data_cols = [f for f in found.fields if f.name not in partition_by]
+        part_cols = [found[p] if schema else T.StructField(p, T.StringType()) for p in partition_by]
         ordered = data_cols + part_cols
         fields = [{"id": i + 1, "name": f.name, "type": f.dataType.simpleString()} for i, f in enumerate(ordered)]
         layout = Layout(schema_id=0, spec_id=0, fields=fields, spec=[], last_field_id=len(fields),

@@ -133,17 +133,24 @@ def log_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trades whose event time is behind the 5-second watermark when they arrive."""
-    rows = (decode_trades(records(spark, data_dir), keep=["timestamp", "partition", "offset"])
-            .where(F.col("trade_time").isNotNull())
-            .select("timestamp", "partition", "offset", "trade_id", "symbol", "trade_time"))
-    seen = running_max_before(rows, ["timestamp", "partition", "offset"], "trade_time", "_max_before")
-    wm = F.col("_max_before") - F.expr(f"INTERVAL {WATERMARK_MS // 1000} SECONDS")
-    return (seen.withColumn("watermark", wm)
-            .where(F.col("trade_time") < F.col("watermark"))
-            .select("partition", "offset", "trade_id", "symbol", "trade_time", "watermark",
-                    # Both are zone-less, so no clock change of the session's zone comes between them.
-                    ((F.col("watermark") - F.col("trade_time")).cast("interval second").cast("decimal(18,6)") * 1000)
-                    .cast("bigint").alias("lateness_ms")))
+    return late_trades(decode_trades(records(spark, data_dir), keep=["timestamp", "partition", "offset"]))
+
+
+def late_trades(trades: DataFrame) -> DataFrame:
+    """The decoded ``trades`` that are behind the watermark of those before them, in order of arrival.
+
+    Times travel as whole numbers, since pandas can't hold all years that a message may name.
+    """
+    # All times are zone-less, so no clock change of the session's zone comes between them.
+    since_1970 = F.col("trade_time") - F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
+    rows = trades.where(F.col("trade_time").isNotNull()).select(
+        F.unix_micros("timestamp").alias("arrived"), "partition", "offset", "trade_id", "symbol",
+        (since_1970.cast("interval second").cast("decimal(18,6)") * 1000).cast("bigint").alias("traded"))
+    seen = running_max_before(rows, ["arrived", "partition", "offset"], "traded", "latest")
+    time = lambda ms: F.expr(f"TIMESTAMP_NTZ'1970-01-01 00:00:00' + make_dt_interval(0, 0, 0, CAST({ms} AS DECIMAL(18,3)) / 1000)")
+    return (seen.withColumn("mark", F.col("latest") - WATERMARK_MS).where(F.col("traded") < F.col("mark"))
+            .select("partition", "offset", "trade_id", "symbol", time("traded").alias("trade_time"),
+                    time("mark").alias("watermark"), (F.col("mark") - F.col("traded")).alias("lateness_ms")))
 
 
 def latest_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
