@@ -36,15 +36,25 @@ def rewrite_current(table: Table, **commit) -> int:
     return table.commit_writes("compact", added=added, removed=removed, **commit)
 
 
+def compacted_writes(table: Table) -> list[str]:
+    """The writes holding what the last full compaction wrote, copies that an erasure made of them included."""
+    writes: list[str] = []
+    for c in table.commits():
+        if c["operation"] == "compact":
+            writes = [w["write_id"] for w in c["added"]]
+        elif c["operation"] == "erase" and "compacted" in c["summary"]:
+            writes.append(c["summary"]["compacted"])
+    return writes
+
+
 def changes_since_compaction(table: Table) -> DataFrame:
     """Net row changes since the last full compaction, or since the table was empty.
 
     The compacted rows are still part of the current version, so earlier
     versions may have expired.  Only keys written since then are compared.
     """
-    layout, compactions = table.layout(), [c for c in table.commits() if c["operation"] == "compact"]
+    layout, base_writes = table.layout(), compacted_writes(table)
     order, key = [f"_o{i + 1}" for i in range(len(layout.order))], layout.key
-    base_writes = [w["write_id"] for w in compactions[-1]["added"]] if compactions else []
     rows = table.scan(hidden=True)
     written_since = ~F.col("_write").isin(base_writes) if base_writes else F.lit(True)
     touched = rows.where(written_since).select(*key).distinct()

@@ -624,7 +624,7 @@ class Table:
             writes = [(w.removeprefix("write="), None) for w in list_children(self.spark, self.spec_dir(spec_id))
                       if w.startswith("write=")]
             if writes:
-                parts.append(self._scan_spec(spec_id, writes, self.layout(), hidden=True).select(*columns))
+                parts.append(self._scan_spec(spec_id, writes, self.layout(), hidden=True, naming="long").select(*columns))
         return reduce(lambda a, b: a.union(b), parts) if parts else self._empty(self.layout(), True).select(*columns)
 
     def _field_name(self, field_id: int) -> str:

@@ -7,11 +7,14 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidelake.functions.bucket import bucket_of_value
-from tidelake.functions.decode import TRADE_FIELDS
+from tidelake.functions.bucket import bucket_of, bucket_of_value
+from tidelake.functions.decode import TRADE_FIELDS, decode_trades
 from tidelake.operators import analytics
+from tidelake.operators.erasure import erase
+from tidelake.operators.places import create_places, lookup
+from tidelake.operators.table import Table
 from tidelake.plans.common import DECODED_TRADES_CTE as _CTE
-from tidelake.plans.common import append_table, keyed_table
+from tidelake.plans.common import append_table, keyed_table, records
 from tidelake.streaming.ingest import KEYED_BUCKETS
 
 
@@ -121,22 +124,19 @@ def lookup_by_key(spark: SparkSession, data_dir: str, trade_id: str | None = Non
 
 def lookup_partition_key(spark: SparkSession, data_dir: str, symbol: str | None = None,
                          trade_id: str | None = None) -> DataFrame:
-    """The row with this trade_id whose current symbol is ``symbol``.
+    """The row with this trade_id whose current symbol is ``symbol``; a key that moved away gives no row.
 
-    The key and bucket predicates run before versions collapse (they select
-    whole keys); the symbol predicate runs after, so a key that moved away
-    from ``symbol`` gives no row.  Once compacted, the symbol filter prunes
-    too.
+    An index tells where each key stands now, so one bucket of one partition is read.
     """
     if symbol is None or trade_id is None:
         symbol, trade_id = sample_key(spark, data_dir)
     table = keyed_table(spark, data_dir)
-    rows = table.read(bucket={"trade_id": bucket_of_value(trade_id, KEYED_BUCKETS)})
-    return rows.where(F.col("trade_id") == F.lit(trade_id)).where(F.col("symbol") == F.lit(symbol))
+    places = create_places(table, f"{table.root}-places", "symbol", KEYED_BUCKETS)
+    return lookup(table, places, KEYED_BUCKETS, symbol, trade_id)
 
 
-def ingest_fan_out(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Feed both tables from the log as two independent streaming jobs; rows tagged by table."""
+def _fed_tables(spark: SparkSession, data_dir: str) -> tuple[Table, Table]:
+    """New append and keyed tables, fed from the log as two independent streaming jobs."""
     from tidelake.plans.common import log_stream
     from tidelake.session import fresh_dir
     from tidelake.streaming.ingest import fan_out, run_until_caught_up
@@ -145,11 +145,33 @@ def ingest_fan_out(spark: SparkSession, data_dir: str) -> DataFrame:
                                   {"availableNow": True})
     for job in jobs:
         run_until_caught_up(job)
+    return append, keyed
+
+
+def _tagged_rows(append: Table, keyed: Table) -> DataFrame:
     a = append.read().select(F.lit("append").alias("target"), *TRADE_FIELDS)
     k = keyed.read().select(F.lit("keyed").alias("target"), *TRADE_FIELDS)
     return a.unionByName(k)
 
 
+def ingest_fan_out(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feed both tables from the log as two independent streaming jobs; rows tagged by table."""
+    return _tagged_rows(*_fed_tables(spark, data_dir))
+
+
+def erase_trades(spark: SparkSession, data_dir: str, trade_ids: DataFrame | None = None) -> DataFrame:
+    """Erase trades for good from both tables, all their versions and files; the remaining rows tagged by table.
+
+    ``trade_ids`` has one column ``trade_id``; by default it holds the log's ids in the first of 16 buckets.
+    """
+    tables = _fed_tables(spark, data_dir)
+    if trade_ids is None:
+        trade_ids = decode_trades(records(spark, data_dir)).select("trade_id").where(bucket_of("trade_id", 16) == 0)
+    for table in tables:
+        erase(table, trade_ids)
+    return _tagged_rows(*tables)
+
+
 def daily_vwap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily price bars per symbol from the keyed table: trades, volume, VWAP, low and high.
 
