@@ -5,12 +5,13 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from tidelake.functions.decode import TRADE_FIELDS, decode_trades
+from tidelake.operators.maintenance import compact_files, live_files
 from tidelake.operators.table import Table
 from tidelake.session import fresh_dir
 from tidelake.sources.log import distinct_records, read_log, stream_log_files
 from tidelake.streaming.ingest import (append_batch, create_append_table, create_keyed_table, fan_out,
                                        keyed_rows, run_until_caught_up, start_append_ingest,
-                                       start_keyed_ingest)
+                                       start_keyed_ingest, writes_overlapping)
 
 
 def _segments(spark, small_dir, folder, parts=4, records=None):
@@ -106,3 +107,29 @@ def test_fan_out_jobs_are_independent(spark, small_dir, tmp_path):
     keyed_rows_now = Table(spark, keyed.root).read()
     assert keyed_rows_now.count() == keyed_rows_now.select("trade_id").distinct().count()
     assert keyed_rows_now.where(F.col("trade_id").isNull()).count() == 0
+
+
+def test_only_writes_of_the_same_offsets_are_checked_for_repeats(spark):
+    # Records made up for the test, in two log partitions whose offsets lie far apart.
+    def batch(*places):
+        rows = [("trades", p, o, f"{p}-{o}") for p, o in places]
+        return spark.createDataFrame(rows, "topic string, partition int, offset long, trade_id string") \
+            .selectExpr("*", "'TCS' AS symbol", "1D AS price", "1 AS volume", "CAST(NULL AS TIMESTAMP_NTZ) AS trade_time")
+    table = create_append_table(spark, fresh_dir(spark, "ranges"))
+    append_batch(table, batch((0, 1), (1, 1_000_000)), 0)
+    append_batch(table, batch((0, 2), (1, 1_000_001)), 1)
+    [_, second] = [w for _, w, _ in table.live_writes()]
+    assert writes_overlapping(table, {"trades/0": [3, 9], "trades/1": [1_000_002, 1_000_009]}) == []
+    assert writes_overlapping(table, {"trades/0": [2, 9], "trades/2": [0, 9]}) == [second]
+    compact_files(table)
+    assert writes_overlapping(table, {"trades/0": [3, 9]}) == []
+    append_batch(table, batch((0, 2), (0, 3)), 2)
+    assert sorted(r.trade_id for r in table.read().collect()) == ["0-1", "0-2", "0-3", "1-1000000", "1-1000001"]
+
+
+def test_bulk_writes_take_more_tasks_for_more_rows(spark):
+    table = create_append_table(spark, fresh_dir(spark, "sized"))
+    rows = spark.range(400).selectExpr("CAST(id AS STRING) AS trade_id", "'TCS' AS symbol", "1D AS price", "1 AS volume",
+                                       "CAST(NULL AS TIMESTAMP_NTZ) AS trade_time")
+    table.commit_writes("append", added=table.stage(rows, rows_per_task=10))
+    assert live_files(table).count() > 30

@@ -145,3 +145,31 @@ def orphan_files(listing: DataFrame, entries: DataFrame, snapshots: DataFrame, o
     inside = cands.join(folders, "folder", "left_semi").dropDuplicates(["path"])
     known = entries.select(normalize_scheme(F.col("file_path")).alias("_norm")).distinct()
     return inside.join(known, "_norm", "left_anti").select("path", "size", "modified_at")
+
+
+def storage_kinds(listing: DataFrame, snapshots: DataFrame, heads: DataFrame, entries: DataFrame) -> DataFrame:
+    """What fills each table's folder: files and bytes per kind of object.
+
+    Kinds are 'current' (data of the current snapshot), 'history' (named by any
+    manifest entry), 'metadata', 'orphan', and 'missing' for current data that
+    storage lacks.  Objects find their table by each folder that holds them, so
+    the listing is joined by equality, however many tables there are.
+    """
+    folders = snapshots.select("table_name", normalize_scheme(F.regexp_extract("manifest_list", "^(.*?/)metadata/", 1)).alias("folder")) \
+        .where("folder <> ''").distinct()
+    steps = F.split("object", "/")
+    inside = (listing.select(normalize_scheme(F.col("path")).alias("object"), "size")
+              .withColumn("depth", F.explode(F.sequence(F.lit(1), F.size(steps) - 1)))
+              .withColumn("folder", F.concat(F.array_join(F.slice(steps, 1, F.col("depth")), "/"), F.lit("/")))
+              .join(folders, "folder").groupBy("table_name", "object")
+              .agg(F.first("size").alias("size"), F.bool_or(F.startswith("object", F.concat("folder", F.lit("metadata/")))).alias("in_metadata")))
+    live = (current_live_files(snapshots, heads, entries)
+            .select("table_name", normalize_scheme(F.col("file_path")).alias("object"), "file_size_in_bytes").dropDuplicates(["table_name", "object"]))
+    named = entries.select(normalize_scheme(F.col("file_path")).alias("object")).distinct().withColumn("named", F.lit(True))
+    kind = (F.when(F.col("file_size_in_bytes").isNotNull(), "current").when(F.col("named"), "history")
+            .when(F.col("in_metadata"), "metadata").otherwise("orphan"))
+    listed = (inside.join(live, ["table_name", "object"], "left").join(named, "object", "left")
+              .select("table_name", kind.alias("kind"), F.col("size").alias("bytes")))
+    objects = listing.select(normalize_scheme(F.col("path")).alias("object"))
+    missing = live.join(objects, "object", "left_anti").select("table_name", F.lit("missing").alias("kind"), F.col("file_size_in_bytes").alias("bytes"))
+    return listed.union(missing).groupBy("table_name", "kind").agg(F.count("*").alias("files"), F.sum("bytes").alias("bytes"))

@@ -71,6 +71,8 @@ LAYOUT_SCHEMA = T.StructType([
     T.StructField("doc", T.StringType(), False),
 ])
 
+#: Bulk writes get a task for about this many rows.
+ROWS_PER_TASK = 2_000_000
 _ESC = "\u0001"
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 #: Marks folders named by a hash; no encoded value starts like this.
@@ -383,7 +385,8 @@ class Table:
 
     def stage(self, df: DataFrame, write_col: Column | None = None,
               write_ids: list[str] | None = None, tag_col: Column | None = None,
-              max_records_per_file: int | None = None, bulk: bool = True) -> list[tuple[int, str]]:
+              max_records_per_file: int | None = None, bulk: bool = True,
+              rows_per_task: int = ROWS_PER_TASK) -> list[tuple[int, str]]:
         """Write data files without committing them; returns the writes made.
 
         With ``write_col`` each row goes to the write it names, one of
@@ -398,7 +401,8 @@ class Table:
             write_col = F.lit(single)
         phys, part_names = self._physical(df, layout, layout.spec, write_col, tag_col)
         # Distribute by the partition values so each folder gets few files.
-        # The default range-partitions on the values plus a row hash: every
+        # The default range-partitions on the values plus a row hash into tasks
+        # of bounded size: every
         # task works, folders stay contiguous (about one file per folder), and
         # a hot value is spread over several tasks by the sampled bounds.
         # ``bulk=False`` rebalances instead and lets AQE size the tasks, which
@@ -408,7 +412,7 @@ class Table:
             # The range bounds are sampled from the input; persisting it
             # keeps that pass from computing the input a second time.
             persisted = phys = phys.persist(StorageLevel.MEMORY_AND_DISK)
-            n = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+            n = max(int(self.spark.conf.get("spark.sql.shuffle.partitions")), -(-phys.count() // rows_per_task))
             tiebreak = F.xxhash64(*[F.col(c) for c in phys.columns])
             phys = phys.repartitionByRange(n, "write", *part_names, tiebreak)
         elif part_names:
@@ -480,7 +484,7 @@ class Table:
 
     def append(self, df: DataFrame, source: str | None = None, source_batch: int | None = None,
                operation: str = "append", committed_at: _dt.datetime | None = None,
-               bulk: bool = True) -> int | None:
+               bulk: bool = True, summary: dict | None = None) -> int | None:
         """Write ``df`` and commit it as one new version.
 
         A (source, batch) pair that is already committed is skipped and
@@ -490,7 +494,7 @@ class Table:
             return None
         added = self.stage(df, bulk=bulk)
         return self.commit_writes(operation, added=added, source=source, source_batch=source_batch,
-                                  committed_at=committed_at)
+                                  committed_at=committed_at, summary=summary)
 
     # ------------------------------------------------------------------- read
     def _scan_spec(self, spec_id: int, writes: list[tuple[str, int | None]], layout: Layout,

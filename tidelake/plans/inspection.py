@@ -125,6 +125,11 @@ def remove_orphan_files(spark: SparkSession, data_dir: str, now: _dt.datetime =
     return md.orphan_files(read_raw(spark, data_dir, "storage_listing"), entries, snaps, now - ORPHAN_MIN_AGE)
 
 
+def storage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What fills each table's storage: current data, history, metadata or orphans, and current files that are missing."""
+    return md.storage_kinds(read_raw(spark, data_dir, "storage_listing"), *_meta(spark, data_dir))
+
+
 # Reference SQL (DuckDB over the raw tables) for the jobs above.
 _META_CTE = r"""
 heads AS (
@@ -254,3 +259,19 @@ SELECT path, size, modified_at FROM storage_listing l
 WHERE modified_at <= TIMESTAMPTZ '2026-03-25 00:00:00+00'
   AND EXISTS (SELECT 1 FROM folders f WHERE starts_with(regexp_replace(l.path, '^s3[an]://', 's3://'), f.folder))
   AND regexp_replace(l.path, '^s3[an]://', 's3://') NOT IN (SELECT p FROM known)"""
+STORAGE_AUDIT_SQL = rf"""WITH RECURSIVE {_META_CTE},
+folders AS (
+  SELECT DISTINCT table_name, regexp_replace(regexp_extract(manifest_list, '^(.*?/)metadata/', 1), '^s3[an]://', 's3://') AS folder
+  FROM snapshot_log),
+listed AS (SELECT regexp_replace(path, '^s3[an]://', 's3://') AS p, size FROM storage_listing),
+current_files AS (
+  SELECT DISTINCT table_name, regexp_replace(file_path, '^s3[an]://', 's3://') AS p, file_size_in_bytes AS size FROM cur_live),
+kinds AS (
+  SELECT f.table_name, l.size, CASE
+    WHEN EXISTS (SELECT 1 FROM current_files c WHERE c.table_name = f.table_name AND c.p = l.p) THEN 'current'
+    WHEN l.p IN (SELECT regexp_replace(file_path, '^s3[an]://', 's3://') FROM file_entries) THEN 'history'
+    WHEN starts_with(l.p, f.folder || 'metadata/') THEN 'metadata' ELSE 'orphan' END AS kind
+  FROM listed l JOIN folders f ON starts_with(l.p, f.folder) AND f.folder <> ''
+  UNION ALL
+  SELECT table_name, size, 'missing' FROM current_files WHERE p NOT IN (SELECT p FROM listed))
+SELECT table_name, kind, count(*) AS files, CAST(sum(size) AS BIGINT) AS bytes FROM kinds GROUP BY table_name, kind"""

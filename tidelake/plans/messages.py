@@ -17,7 +17,7 @@ from tidelake.plans.tables import scan_keyed_table
 from tidelake.session import fresh_dir
 from tidelake.sources import log as logsrc
 from tidelake.streaming.batches import create_ledger, run_until_idle, start_batch_ledger
-from tidelake.streaming.ingest import decoded_stream, run_until_caught_up
+from tidelake.streaming.ingest import RECORD_PLACE, append_batch, decoded_stream, run_until_caught_up
 
 WATERMARK_MS = 5000
 
@@ -78,11 +78,12 @@ def duplicate_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     of all records cross the network; the bytes are compared exactly for the
     candidate records only.
     """
-    recs = records(spark, data_dir).where(F.col("value").isNotNull()) \
+    stored = log(spark, data_dir).where(F.col("value").isNotNull()) \
         .withColumn("_hk", F.xxhash64("key")).withColumn("_hv", F.xxhash64("value"))
     hashed = ["topic", "partition", "_hk", "_hv"]
-    candidates = recs.groupBy(*hashed).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").drop("_n")
-    exact = recs.join(candidates, hashed, "left_semi")
+    slim = stored.select(*hashed, "offset").dropDuplicates(logsrc.RECORD_KEY)
+    candidates = slim.groupBy(*hashed).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").drop("_n")
+    exact = logsrc.distinct_records(stored.join(candidates, hashed, "left_semi"))
     return (exact.groupBy("topic", "partition", "key", "value")
             .agg(F.min("offset").alias("first_offset"), F.max("offset").alias("last_offset"),
                  F.count(F.lit(1)).alias("copies"))
@@ -93,11 +94,10 @@ def duplicate_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 def _stream_to_table(spark: SparkSession, stream: DataFrame, schema: str, keep: list[str],
                      label: str) -> Table:
     """Run a stream to the end of its input into a fresh table, one commit per batch."""
-    table = Table.create(spark, fresh_dir(spark, label), schema)
+    table = Table.create(spark, fresh_dir(spark, label), schema, order=RECORD_PLACE)
     q = (stream.writeStream
          .option("checkpointLocation", fresh_dir(spark, f"{label}-checkpoint"))
-         .foreachBatch(lambda df, bid: table.append(df.dropDuplicates(logsrc.RECORD_KEY).select(*keep),
-                                                    source=label, source_batch=bid))
+         .foreachBatch(lambda df, bid: append_batch(table, df, bid, label, keep))
          .trigger(availableNow=True).start())
     run_until_caught_up(q)
     return Table(spark, table.root)

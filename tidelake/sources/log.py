@@ -23,6 +23,8 @@ LOG_SCHEMA = T.StructType([
 ])
 
 RECORD_KEY = ["topic", "partition", "offset"]
+#: Size of the log segments that one batch of a stream takes.
+BATCH_BYTES = 64 << 30
 ARRIVAL_ORDER = ["timestamp", "partition", "offset"]
 
 
@@ -41,8 +43,12 @@ def distinct_records(log: DataFrame) -> DataFrame:
 
 
 def log_peek(records: DataFrame, n: int = 10) -> DataFrame:
-    """The first ``n`` distinct records by partition, then offset."""
-    return (distinct_records(records)
+    """The first ``n`` distinct records by partition, then offset.
+
+    They are found by their places alone, so no other record's bytes move.
+    """
+    first = records.select(*RECORD_KEY).distinct().orderBy("partition", "offset", "topic").limit(n)
+    return (distinct_records(records.join(F.broadcast(first), RECORD_KEY, "left_semi"))
             .select("partition", "offset", "key", "value", "timestamp")
             .orderBy("partition", "offset").limit(n))
 
@@ -56,16 +62,19 @@ def log_offsets(log: DataFrame) -> DataFrame:
 
 
 def stream_log_files(spark: SparkSession, folder: str, glob: str | None = None,
-                     max_files_per_trigger: int | None = None) -> DataFrame:
+                     max_files_per_trigger: int | None = None, max_bytes_per_trigger: int = BATCH_BYTES) -> DataFrame:
     """The log folder as an unbounded table, read from its earliest files.
 
-    Each file is a log segment; ``max_files_per_trigger`` bounds a batch.
+    Each file is a log segment.  A batch takes segments of at most
+    ``max_bytes_per_trigger``, or ``max_files_per_trigger`` segments if given.
     """
     reader = spark.readStream.schema(LOG_SCHEMA)
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    else:
+        reader = reader.option("maxBytesPerTrigger", max_bytes_per_trigger)
     return reader.parquet(folder)
 
 

@@ -19,6 +19,8 @@ Nothing consumes the watermark, so late rows are kept.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -70,30 +72,63 @@ def _job_run(job: str, batch: DataFrame) -> str:
     return f"{job}/{batch.sparkSession.sparkContext.getLocalProperty('sql.streaming.queryId')}"
 
 
-def _without_committed(table: Table, rows: DataFrame) -> DataFrame:
-    """The records that the table's current version doesn't hold yet."""
-    first, last = rows.agg(F.min("offset"), F.max("offset")).first()
-    # Files hold one batch each, so the range of offsets skips those of most other batches.
-    held = (table.scan(hidden=True).where(F.col("_o3").between(first, last))
+def _offset_ranges(records: DataFrame) -> dict[str, list[int]]:
+    """First and last offset per partition of the log: one small row each."""
+    ranges = records.groupBy("topic", "partition").agg(F.min("offset").alias("first"), F.max("offset").alias("last"))
+    return {f"{r.topic}/{r.partition}": [r["first"], r["last"]] for r in ranges.collect()}
+
+
+def _merged(ranges: list[dict[str, list[int]]]) -> dict[str, list[int]]:
+    out: dict[str, list[int]] = {}
+    for place, (first, last) in (item for r in ranges for item in r.items()):
+        low, high = out.get(place, (first, last))
+        out[place] = [min(low, first), max(high, last)]
+    return out
+
+
+def writes_overlapping(table: Table, ranges: dict[str, list[int]]) -> list[str]:
+    """Current writes that may hold records in ``ranges``, by the ranges noted at their commits.
+
+    Writes without a note, such as those of other jobs, may hold any.
+    """
+    noted: dict[str, dict | None] = {}
+    for c in table.commits():
+        own = json.loads(c["summary"]["offsets"]) if "offsets" in (c["summary"] or {}) else None
+        if c["operation"] == "replace":  # a compaction holds what the writes that it merged held
+            merged = [noted.get(w["write_id"]) for w in c["removed"]]
+            own = None if None in merged else _merged(merged)
+        noted.update({w["write_id"]: own for w in c["added"] or []})
+    overlap = lambda held: any(p in held and held[p][0] <= last and first <= held[p][1] for p, (first, last) in ranges.items())
+    return [w for _, w, _ in table.live_writes() if noted.get(w) is None or overlap(noted[w])]
+
+
+def _without_committed(table: Table, records: DataFrame, ranges: dict[str, list[int]]) -> DataFrame:
+    """The records that the table's current version doesn't hold yet; only writes of the same offsets are read."""
+    writes = writes_overlapping(table, ranges) if ranges else []
+    if not writes:
+        return records
+    first, last = min(r[0] for r in ranges.values()), max(r[1] for r in ranges.values())
+    held = (table.scan(hidden=True).where(F.col("_write").isin(writes) & F.col("_o3").between(first, last))
             .select(*[F.col(f"_o{i}").alias(name) for i, name in enumerate(RECORD_KEY, 1)]))
-    return rows.join(held, RECORD_KEY, "left_anti")
+    return records.join(held, RECORD_KEY, "left_anti")
 
 
-def append_batch(table: Table, batch: DataFrame, batch_id: int, job: str = APPEND_JOB) -> int | None:
-    """Commit one micro-batch of decoded records to the append table, each record once."""
+def append_batch(table: Table, batch: DataFrame, batch_id: int, job: str = APPEND_JOB,
+                 columns: list[str] = TRADE_FIELDS) -> int | None:
+    """Commit ``columns`` of one micro-batch of records to the append table, each record once."""
     if table.has_committed(job, batch_id):
         return None
     records = batch.dropDuplicates(RECORD_KEY)
-    again = table.head() is not None and bool(table.layout().order)
-    if again:
-        records = records.persist()  # read for its range of offsets, then for its rows
-    rows = (_without_committed(table, records) if again else records).select(
-        *TRADE_FIELDS, *[F.col(c).alias(name) for c, (name, _) in zip(RECORD_KEY, RECORD_PLACE)])
+    if not table.layout().order:  # a table without the records' places can't recognise them
+        return table.append(records.select(*columns), source=job, source_batch=batch_id)
+    records = records.persist()  # read for its ranges of offsets, then for its rows
     try:
-        return table.append(rows, source=job, source_batch=batch_id)
+        ranges = _offset_ranges(records)
+        rows = _without_committed(table, records, ranges).select(
+            *columns, *[F.col(c).alias(name) for c, (name, _) in zip(RECORD_KEY, RECORD_PLACE)])
+        return table.append(rows, source=job, source_batch=batch_id, summary={"offsets": json.dumps(ranges)})
     finally:
-        if again:
-            records.unpersist()
+        records.unpersist()
 
 
 def keyed_rows(batch: DataFrame) -> DataFrame:
