@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidelake.functions.decode import value_text, with_decode_state
@@ -16,13 +16,15 @@ def field_types(records: DataFrame) -> DataFrame:
     objects = with_decode_state(records.select("timestamp", "value")).where(F.col("_obj").isNotNull())
     # A map keeps repeated names, unlike the decoded object.
     fields = F.map_entries(F.from_json(value_text(F.col("value")), "map<string,variant>"))
-    name = F.call_function("schema_of_variant", F.col("field.value"))
-    kind = (F.when(name == "STRING", "string").when(name == "BOOLEAN", "boolean").when(name.startswith("OBJECT"), "object")
-            .when(name.startswith("ARRAY"), "array").when(F.coalesce(name, F.lit("VOID")) == "VOID", "null").otherwise("number"))
-    each = (objects.select("timestamp", F.monotonically_increasing_id().alias("record"), F.explode(fields).alias("field"))
-            .select("timestamp", "record", F.col("field.key").alias("field"), kind.alias("json_type")))
-    return (each.groupBy("field", "json_type")
-            .agg(F.count_distinct("record").alias("records"), F.min("timestamp").alias("first_seen"), F.max("timestamp").alias("last_seen")))
+    typed = F.transform(fields, lambda f: F.struct(f["key"].alias("field"), _json_type(f["value"]).alias("json_type")))
+    return (objects.select("timestamp", F.inline(F.array_distinct(typed))).groupBy("field", "json_type")
+            .agg(F.count("*").alias("records"), F.min("timestamp").alias("first_seen"), F.max("timestamp").alias("last_seen")))
+
+
+def _json_type(value: Column) -> Column:
+    name = F.coalesce(F.call_function("schema_of_variant", value), F.lit("VOID"))
+    return (F.when(name == "STRING", "string").when(name == "BOOLEAN", "boolean").when(name == "VOID", "null")
+            .when(name.startswith("OBJECT"), "object").when(name.startswith("ARRAY"), "array").otherwise("number"))
 
 
 def price_outliers(trades: DataFrame, factor: float) -> DataFrame:
