@@ -10,6 +10,7 @@ from tidelake.operators import keyed as keyed_ops
 from tidelake.operators import maintenance
 from tidelake.operators.table import Table, VersionNotFound
 from tidelake.session import fresh_dir
+from tidelake.sources.files import read_table_files
 from tidelake.streaming.ingest import create_append_table, create_keyed_table
 
 # Trade rows, keys and times in these tests are made up for the test.
@@ -116,6 +117,28 @@ def test_exact_partition_values(spark):
     assert copy.read().where(F.length("symbol") >= 300).count() == 2
 
 
+@pytest.mark.parametrize("levels", [["symbol", "trade_id"]])
+def test_levels_with_many_values_stay_in_the_files(spark, levels):
+    table = create_append_table(spark, fresh_dir(spark, "crowded"))
+    table.append(rows(spark, [("old", "INFY", 1.0, 1, None)]))
+    table.set_partitioning(levels)
+    ids = [*[f"id-{i:04}" for i in range(400)], "", "\u0001x", "L" * 300, None, None]
+    data = [(k, ["INFY", "TCS", None, "S" * 200][i % 4], float(i), i, None) for i, k in enumerate(ids)]
+    [write] = table.stage(rows(spark, data), folders_per_write=50)
+    table.commit_writes("append", added=[write])
+    assert Counter(tuple(r) for r in table.read().collect()) == Counter([("old", "INFY", 1.0, 1, None), *data])
+    folders = {r._file.rsplit("/", 1)[0] for r in table.scan(hidden=True).where("trade_id <> 'old'").select("_file").distinct().collect()}
+    assert len(folders) == (4 if levels[0] == "symbol" else 1)
+    one = table.read().where("trade_id = 'id-0008'")
+    assert [r.volume for r in one.collect()] == [8]
+    assert "EqualTo(_long_trade_id,id-0008)" in one._jdf.queryExecution().executedPlan().toString()
+    assert table.read().where("symbol = 'INFY'").count() == 1 + sum(r[1] == "INFY" for r in data)
+    if "symbol" in levels:
+        assert Counter(r.trade_id for r in read_table_files(table, "symbol", "TCS").collect()) == Counter(r[0] for r in data if r[1] == "TCS")
+    copy = table.clone(fresh_dir(spark, "crowded-copy"))
+    assert copy.read().count() == 1 + len(data)
+
+
 def test_uncommitted_write_is_invisible_and_replay_is_skipped(spark):
     root = fresh_dir(spark, "c")
     table = create_append_table(spark, root)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidelake.operators.table import Table, decode_partition_text
+from tidelake.operators.table import Table, stored_partition_text
 
 
 def read_table_files(table: Table, column: str, value) -> DataFrame:
@@ -34,6 +34,7 @@ def read_table_files(table: Table, column: str, value) -> DataFrame:
         fields += [T.StructField(p.name, T.IntegerType() if p.buckets is not None else
                                  T._parse_datatype_string(types.get(p.source_id, "string")))
                    for p in spec]
+        fields += [T.StructField(f"_long_{p.name}", T.StringType()) for p in spec if p.transform == "identity"]
         glob = "/".join([base, "write=*"] + [f"{p.name}=*" for p in spec])
         try:
             df = spark.read.schema(T.StructType(fields)).option("basePath", base).parquet(glob)
@@ -47,7 +48,7 @@ def read_table_files(table: Table, column: str, value) -> DataFrame:
             if p is None:
                 cols.append(F.col(f"f{f['id']}").alias(f["name"]))
             else:
-                cols.append(decode_partition_text(F.col(p.name)).alias(f["name"]))
+                cols.append(stored_partition_text(p.name).alias(f["name"]))
         frames.append(df.select(*cols).where(F.col(column) == F.lit(value)))
     if not frames:
         return spark.createDataFrame([], layout.struct())
