@@ -117,7 +117,7 @@ def test_exact_partition_values(spark):
     assert copy.read().where(F.length("symbol") >= 300).count() == 2
 
 
-@pytest.mark.parametrize("levels", [["symbol", "trade_id"]])
+@pytest.mark.parametrize("levels", [["symbol", "trade_id"], ["trade_id"]])
 def test_levels_with_many_values_stay_in_the_files(spark, levels):
     table = create_append_table(spark, fresh_dir(spark, "crowded"))
     table.append(rows(spark, [("old", "INFY", 1.0, 1, None)]))
