@@ -4,6 +4,7 @@ import base64
 import gzip
 import hashlib
 import random
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -106,3 +107,16 @@ def test_pipeline_runs_on_odd_documents(spark, odd_dir):
     rows = corpus_pipeline.run(spark, odd_dir).collect()
     assert rows and {r.doc_id for r in rows} <= known
     assert all(r.lossless and r.n_tokens == len(r.token_ids) // 4 for r in rows)
+
+
+def test_scoring_many_different_words_takes_bounded_memory():
+    model = toxicity.train(["an idiot", "kind"] * 20, np.array([1, 0] * 20))
+    texts = [" ".join(f"w{i}x{j}" for j in range(500)) for i in range(500)]
+    tracemalloc.start()
+    try:
+        scores = toxicity.Scorer(model).score(texts)
+        _now, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert np.allclose(scores[::50], [toxicity.Scorer(model).score([t])[0] for t in texts[::50]])
+    assert peak < 100 << 20

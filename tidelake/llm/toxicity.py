@@ -37,7 +37,8 @@ LEAST_TEXTS, LEAST_SHARE = 4, 0.003
 #: Lengths of the character runs that count as evidence; they fall into so many buckets.
 GRAMS, GRAM_BUCKETS = (3, 5, 8), 1 << 19
 PAD = "\0" * (max(GRAMS) - 1)
-REMEMBERED, CHARS_AT_A_TIME, ROWS_AT_A_TIME = 300_000, 1_500_000, 4096
+#: Bounds of what a task holds: words whose inputs it remembers, characters and windows that it works on together.
+REMEMBERED, CHARS_AT_A_TIME, ROWS_AT_A_TIME = 100_000, 400_000, 4096
 words_of = re.compile(r"\w+").findall
 
 
