@@ -72,3 +72,11 @@ def test_encode_round_trip(spark):
 def test_repeated_field_names_keep_the_last_value(spark):
     log = spark.createDataFrame([(bytearray(b'{"trade_id":"a","trade_id":"b","price":1}'), 0)], "value binary, offset long")
     assert [(r.trade_id, r.price) for r in decode_trades(log, keep=["offset"]).collect()] == [("b", 1.0)]
+
+
+def test_reasons_depend_on_the_whole_text(spark):
+    # Messages made up for the test; the last three hold more than one JSON text.
+    texts = {' \t\r\n{"a": 1}': None, '{}': None, '[{}]': "not_object", ' "{"': "not_object", "null": "not_object", "\f{}": "not_json",
+             '{"a": 1}} x': "not_json", '{},{}': "not_json", '1,"k":{}': "not_json"}
+    rows = spark.createDataFrame([(t.encode(),) for t in texts], "value binary")
+    assert {bytes(r.value).decode(): r._reason for r in with_decode_state(rows).select("value", "_reason").collect()} == texts
