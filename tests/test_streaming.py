@@ -9,7 +9,7 @@ from tidelake.operators.maintenance import compact_files, live_files
 from tidelake.operators.table import Table
 from tidelake.session import fresh_dir
 from tidelake.sources.log import distinct_records, read_log, stream_log_files
-from tidelake.streaming.ingest import (append_batch, create_append_table, create_keyed_table, fan_out,
+from tidelake.streaming.ingest import (append_batch, create_append_table, create_keyed_table, decoded_stream, fan_out,
                                        keyed_rows, run_until_caught_up, start_append_ingest,
                                        start_keyed_ingest, writes_overlapping)
 
@@ -133,3 +133,25 @@ def test_bulk_writes_take_more_tasks_for_more_rows(spark):
                                        "CAST(NULL AS TIMESTAMP_NTZ) AS trade_time")
     table.commit_writes("append", added=table.stage(rows, rows_per_task=10))
     assert live_files(table).count() > 30
+
+
+def test_messages_are_decoded_before_any_shuffle(spark, small_dir):
+    trades = decoded_stream(read_log(spark, os.path.join(small_dir, "trade_log.parquet")))
+    assert "Exchange" not in trades._jdf.queryExecution().executedPlan().toString()
+
+
+def test_copies_in_a_write_are_dropped_after_its_only_shuffle(spark):
+    # Records made up for the test; each stands in the batch three times.
+    batch = spark.range(300).selectExpr("'trades' AS topic", "0 AS partition", "id % 100 AS offset", "CAST(id % 100 AS STRING) AS trade_id",
+                                        "IF(id % 2 = 0, 'TCS', NULL) AS symbol", "1D AS price", "1 AS volume",
+                                        "CAST(NULL AS TIMESTAMP_NTZ) AS trade_time")
+    table = create_append_table(spark, fresh_dir(spark, "copies"))
+    status = spark.sparkContext.statusTracker()
+    spark.sparkContext.setJobGroup("copies", "append a batch with copies")
+    try:
+        append_batch(table, batch, 0)
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert sorted(int(r.trade_id) for r in table.read().collect()) == list(range(100))
+    most = max(len(status.getJobInfo(j).stageIds) for j in status.getJobIdsForGroup("copies"))
+    assert most == 2  # what is read, then what is written
