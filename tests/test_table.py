@@ -210,3 +210,19 @@ def test_changelog_applies(spark):
     log = keyed_ops.changelog(before, after, ["k"])
     got = sorted((r.change_type, r.k, r.v) for r in log.collect())
     assert got == [("insert", "d", 4), ("update_after", "b", 3), ("update_before", "b", 2)]
+
+
+def test_only_commits_of_others_are_read_again(spark):
+    table = Table.create(spark, fresh_dir(spark, "own-commits"), "a int")
+    rows = spark.range(2).select(F.col("id").cast("int").alias("a"))
+    table.append(rows)
+    Table(spark, table.root).append(rows)
+    assert [c["commit_id"] for c in table.commits()] == [1, 2]
+    table.append(rows, source="job", source_batch=7, committed_at=dt.datetime(2024, 5, 1, 12, 30, 0, 123456))
+    spark.sparkContext.setJobGroup("own-commits", "reading commits")
+    try:
+        known = table.commits()
+        assert not spark.sparkContext.statusTracker().getJobIdsForGroup("own-commits")
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert known == Table(spark, table.root).commits() and len(known) == 3
