@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from tidelake.functions.decode import TRADE_DDL
 from tidelake.operators import keyed as keyed_ops
 from tidelake.operators import maintenance
+from tidelake.operators.backfill import load_into_keyed_table
 from tidelake.operators.table import Table, VersionNotFound
 from tidelake.session import fresh_dir
 from tidelake.sources.files import read_table_files
-from tidelake.streaming.ingest import create_append_table, create_keyed_table
+from tidelake.streaming.ingest import create_append_table, create_keyed_table, upsert_batch
 
 # Trade rows, keys and times in these tests are made up for the test.
 
@@ -226,3 +227,18 @@ def test_only_commits_of_others_are_read_again(spark):
     finally:
         spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
     assert known == Table(spark, table.root).commits() and len(known) == 3
+
+
+def test_versions_are_compared_only_where_a_key_may_have_several(spark):
+    table = create_keyed_table(spark, fresh_dir(spark, "new-keys"))
+    at = lambda offset, *ids: (rows(spark, [(i, "S", float(offset), 1, t(9)) for i in ids])
+                               .withColumns({"timestamp": F.lit(t(10, offset)).cast("timestamp"), "partition": F.lit(0), "offset": F.lit(offset)}))
+    prices = lambda: {r.trade_id: r.price for r in table.read().collect()}
+    first = upsert_batch(table, at(1, "a", "b", "b"), 0)
+    assert not table.needs_collapse() and prices() == {"a": 1.0, "b": 1.0}
+    load_into_keyed_table(table, at(5, "b", "c").withColumns({"path": F.lit("old.avro"), "position": F.lit(0)}))
+    assert not table.needs_collapse() and prices() == {"a": 1.0, "b": 1.0, "c": 5.0}
+    upsert_batch(table, at(2, "b", "c"), 1)
+    assert table.needs_collapse() and prices() == {"a": 1.0, "b": 2.0, "c": 2.0}
+    table.rollback_to(first)
+    assert not table.needs_collapse() and prices() == {"a": 1.0, "b": 1.0}

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidelake.functions.decode import TRADE_FIELDS
-from tidelake.operators.table import Table
+from tidelake.operators.table import NEW_KEYS, Table
 from tidelake.session import shared_dir
 
 
@@ -32,10 +32,10 @@ def load_into_keyed_table(table: Table, records: DataFrame) -> int | None:
     latest = (records.where(F.col("trade_id").isNotNull()).groupBy("trade_id")
               .agg(F.max(F.struct("trade_time", "path", "position", "symbol", "price", "volume")).alias("row"))
               .select("trade_id", "row.*"))
-    rows = latest.join(table.scan().select("trade_id").distinct(), "trade_id", "left_anti").select(
+    rows = latest.join(table.scan().select("trade_id"), "trade_id", "left_anti").select(
         *TRADE_FIELDS, F.timestamp_seconds(F.lit(0)).alias("seq_timestamp"), F.lit(0).alias("seq_partition"),
         F.col("position").alias("seq_offset"))
-    return table.append(rows, operation="backfill")
+    return table.append(rows, operation="backfill", summary=NEW_KEYS)
 
 
 def load_archive(append: Table, keyed: Table, records: DataFrame) -> None:

@@ -40,9 +40,12 @@ def refresh_places(table: Table, places: Table) -> int | None:
     anew = not taken_in or not before <= live
     columns = [f["name"] for f in places.layout().fields]
     order = [f"_o{i}" for i in range(1, len(table.layout().order) + 1)]
-    rows = table.scan(hidden=True).where(F.col("_write").isin([w for _, w, _ in (live if anew else live - before)]))
-    rows = latest_rows(rows, columns[:1], order).select(
-        *columns, *[F.col(c).alias(o["name"]) for c, o in zip(order, table.layout().order)])
+    hidden = [o["name"] for o in table.layout().order]
+    if anew:
+        rows = table.read_with_order().select(*columns, *hidden)
+    else:
+        rows = table.scan(hidden=True).where(F.col("_write").isin([w for _, w, _ in live - before]))
+        rows = latest_rows(rows, columns[:1], order).select(*columns, *[F.col(c).alias(name) for c, name in zip(order, hidden)])
     places.commit_writes("compact" if anew else "upsert", added=places.stage(rows), source=table.root,
                          source_batch=head["commit_id"],
                          removed=[(s, w) for s, w, _ in places.live_writes()] if anew else [])
